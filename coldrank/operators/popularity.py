@@ -112,12 +112,16 @@ pu AS (SELECT nr.k_pct, nr.user_idx, nr.n_rel, coalesce(h.hits, 0) AS hits,
 pl AS (SELECT k_pct, avg(recall) AS recall, avg(ndcg) AS ndcg, count(*) AS n_users FROM pu GROUP BY 1)
 """
 
-POPULARITY_COLD_EVAL_SQL = f"""
-WITH {COLD_START_CTES},
+# Popularity and its order, over the `indexed` and `items` expressions of PREPARED_CTES.
+POPULARITY_ORDER_CTES = """
 pop AS (
   SELECT i.item_idx, count(t.item_idx) AS pop FROM items i
   LEFT JOIN (SELECT item_idx FROM indexed WHERE split = 'train') t USING (item_idx) GROUP BY i.item_idx),
-porder AS (SELECT item_idx, pop, row_number() OVER (ORDER BY pop DESC, item_idx) AS prank FROM pop),
+porder AS (SELECT item_idx, pop, row_number() OVER (ORDER BY pop DESC, item_idx) AS prank FROM pop)
+"""
+
+POPULARITY_COLD_EVAL_SQL = f"""
+WITH {COLD_START_CTES}, {POPULARITY_ORDER_CTES},
 ul AS (SELECT k_pct, user_idx, sum(CAST(is_seed AS INTEGER)) AS n_seed FROM sim GROUP BY 1, 2),
 seedset AS (SELECT DISTINCT k_pct, user_idx, item_idx FROM sim WHERE is_seed),
 cand AS (SELECT ul.k_pct, ul.user_idx, p.item_idx, p.prank FROM ul JOIN porder p ON p.prank <= 10 + ul.n_seed
