@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldrank.config import FOLD_IN_ALPHA, FOLD_IN_REG
+from coldrank.session import ship_package
 from coldrank.functions.vectors import (
     as_doubles,
     l2_norm,
@@ -123,6 +124,7 @@ def _solve_batches(batches):
 
 def fold_in_user(gram: DataFrame, keys=("k_pct", "user_idx")) -> DataFrame:
     """keys + vec: the solution of G x = b per row of foldin_gram (batched LU solve in numpy)."""
+    ship_package(gram.sparkSession)
     keys = list(keys)
     schema = T.StructType(
         [gram.schema[k] for k in keys] + [T.StructField("vec", T.ArrayType(T.DoubleType()))]

@@ -36,6 +36,7 @@ from coldrank.session import (
     QUERY_BLOCK_KEY,
     conf_int,
     reliable_checkpoint,
+    ship_package,
 )
 
 MODES = ("dot", "item_cosine", "cosine")
@@ -158,6 +159,7 @@ def top_k_scores(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     spark = queries.sparkSession
+    ship_package(spark)
     keys = list(keys)
     qrows = query_block_rows or conf_int(spark, QUERY_BLOCK_KEY, QUERY_BLOCK_DEFAULT)
     irows = item_block_rows or conf_int(spark, ITEM_BLOCK_KEY, ITEM_BLOCK_DEFAULT)

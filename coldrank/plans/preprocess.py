@@ -49,23 +49,27 @@ class Prepared:
         )
 
 
-def prepare(spark: SparkSession, data_dir: str, pct: int = TEST_PCT, with_items: bool = True,
-            split: DataFrame | None = None) -> Prepared:
-    """Declare the preparation over the raw tables of data_dir.
+def prepare_from_reviews(reviews: DataFrame, pct: int = TEST_PCT, split: DataFrame | None = None) -> Prepared:
+    """Split, vocabularies and indexed rows of a review table (no items table).
 
-    The split feeds both vocabularies, the index join and the catalogue
-    filter, so it is checkpointed once to the shared folder (or taken as given).
+    The split feeds both vocabularies and the index join (and the catalogue
+    filter), so it is checkpointed once to the shared folder (or taken as given).
     """
     if split is None:
-        split = reliable_checkpoint(active_user_split(read_reviews(spark, data_dir), pct=pct))
+        split = reliable_checkpoint(active_user_split(reviews, pct=pct))
     vocab = vocab_index(split)
     users, items_map = user_map(vocab), item_map(vocab)
     indexed = index_interactions(split, users, items_map)
+    return Prepared(indexed=indexed, items=None, users=users, item_ids=items_map, split=split)
+
+
+def prepare(spark: SparkSession, data_dir: str, pct: int = TEST_PCT, with_items: bool = True,
+            split: DataFrame | None = None) -> Prepared:
+    """Declare the preparation over the raw tables of data_dir."""
+    p = prepare_from_reviews(read_reviews(spark, data_dir), pct=pct, split=split)
     if with_items:
-        items = item_table(item_text_clean(meta_seen_items(read_meta(spark, data_dir), split)), items_map)
-    else:
-        items = None
-    return Prepared(indexed=indexed, items=items, users=users, item_ids=items_map, split=split)
+        p.items = item_table(item_text_clean(meta_seen_items(read_meta(spark, data_dir), p.split)), p.item_ids)
+    return p
 
 
 def load_prepared(spark: SparkSession, out_dir: str) -> Prepared:

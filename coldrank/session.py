@@ -71,3 +71,29 @@ def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     df = df.persist()
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+_SHIPPED_APPS: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (Arrow batches, grouped maps) need
+    the package there. When it is not installed in site-packages, a zip of it
+    is added with addPyFile, which Spark copies to every executor.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED_APPS:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" not in package_dir:
+        archive_dir = tempfile.mkdtemp(prefix="coldrank-pkg-")
+        archive = shutil.make_archive(os.path.join(archive_dir, "coldrank"), "zip",
+                                      os.path.dirname(package_dir), os.path.basename(package_dir))
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED_APPS.add(app)
