@@ -89,7 +89,7 @@ FROM c
 
 ACTIVITY_PERCENTILES_SQL = """
 WITH c AS (SELECT user_id, count(*) AS n FROM book_reviews GROUP BY user_id)
-SELECT 0.25 AS p, quantile_cont(n, 0.25) AS value FROM c
+SELECT CAST(0.25 AS DOUBLE) AS p, CAST(quantile_cont(n, 0.25) AS DOUBLE) AS value FROM c
 UNION ALL SELECT 0.5, quantile_cont(n, 0.5) FROM c
 UNION ALL SELECT 0.75, quantile_cont(n, 0.75) FROM c
 UNION ALL SELECT 0.9, quantile_cont(n, 0.9) FROM c
