@@ -55,6 +55,29 @@ def popularity_order(pop: DataFrame) -> DataFrame:
     return ordered.select((F.col("_i") + 1).cast("int").alias("prank"), "item_idx", "pop")
 
 
+def popularity_head(pop: DataFrame, n: int) -> DataFrame:
+    """(prank, item_idx, pop) of the n most popular books: a distributed top-n, then n rows numbered."""
+    top = pop.orderBy(F.col("pop").desc(), F.col("item_idx").asc()).limit(int(n))
+    w = Window.orderBy(F.col("pop").desc(), F.col("item_idx").asc())
+    return top.select(F.row_number().over(w).cast("int").alias("prank"), "item_idx", "pop")
+
+
+def recommend_popular(users: DataFrame, pop: DataFrame, k: int = TOP_K, exclude: DataFrame | None = None,
+                      head_positions: int = HEAD_POSITIONS) -> DataFrame:
+    """Popularity lists for (k_pct, user_idx, n_seed) rows, reading only as deep as needed.
+
+    When no user needs more than head_positions positions (k plus their seeds),
+    only that head of the popularity order is built (a top-n, no full sort);
+    otherwise the whole order is numbered with a distributed sort.
+    """
+    deepest = int(k)
+    if exclude is not None:
+        deepest += int(users.agg(F.max("n_seed")).first()[0] or 0)
+    if deepest <= head_positions:
+        return popularity_lists(users, popularity_head(pop, deepest), k, exclude, head_positions)
+    return popularity_lists(users, popularity_order(pop), k, exclude, head_positions)
+
+
 def popularity_lists(
     users: DataFrame,
     order: DataFrame,

@@ -113,20 +113,19 @@ def dense_index(df: DataFrame, order_cols, idx_col: str = "idx") -> DataFrame:
     then each partition's start is the row count of all partitions before it
     (a table with one row per partition).
     """
-    spark = df.sparkSession
-    keyed = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    keyed = df.orderBy(*order_cols).withColumn("_di_mid", F.monotonically_increasing_id())
     keyed = reliable_checkpoint(keyed)
-    keyed = keyed.withColumn("_part", F.shiftright(F.col("_mid"), 33)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    keyed = keyed.withColumn("_di_part", F.shiftright(F.col("_di_mid"), 33)).withColumn(
+        "_di_pos", F.col("_di_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
-    per_part = keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    per_part = keyed.groupBy("_di_part").agg(F.count(F.lit(1)).alias("_di_n"))
     starts = per_part.select(
-        "_part",
+        "_di_part",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_start"),
+            F.sum("_di_n").over(Window.orderBy("_di_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_di_start"),
     )
-    starts = checked_broadcast(starts, conf_int(spark, "coldrank.maxPartitions", 1_000_000))
-    return keyed.join(starts, "_part").withColumn(idx_col, F.col("_start") + F.col("_pos")).drop(
-        "_mid", "_part", "_pos", "_start"
+    # one row per partition of the sorted table: bounded by its partition count
+    return keyed.join(F.broadcast(starts), "_di_part").withColumn(idx_col, F.col("_di_start") + F.col("_di_pos")).drop(
+        "_di_mid", "_di_part", "_di_pos", "_di_start"
     )

@@ -27,8 +27,18 @@ def vocab_map(split_rows: DataFrame, column: str, kind: str) -> DataFrame:
 
 
 def vocab_index(split_rows: DataFrame) -> DataFrame:
-    """User and item maps stacked: (kind, id, idx int)."""
-    return vocab_map(split_rows, "user_id", "user").unionByName(vocab_map(split_rows, "parent_asin", "item"))
+    """User and item maps stacked: (kind, id, idx int).
+
+    Both kinds are numbered in one distributed sort of (kind, id); each kind's
+    indexes then start from its first position (a two-row table, broadcast).
+    """
+    train = _train(split_rows)
+    ids = train.select(F.lit("user").alias("kind"), F.col("user_id").alias("id")).unionByName(
+        train.select(F.lit("item").alias("kind"), F.col("parent_asin").alias("id"))
+    ).distinct()
+    indexed = dense_index(ids, [F.col("kind").asc(), F.col("id").asc()], idx_col="_pos")
+    starts = F.broadcast(indexed.groupBy("kind").agg(F.min("_pos").alias("_start")))
+    return indexed.join(starts, "kind").select("kind", "id", (F.col("_pos") - F.col("_start")).cast("int").alias("idx"))
 
 
 def frequency_map(split_rows: DataFrame, column: str, kind: str) -> DataFrame:
@@ -39,9 +49,17 @@ def frequency_map(split_rows: DataFrame, column: str, kind: str) -> DataFrame:
 
 
 def frequency_index(split_rows: DataFrame) -> DataFrame:
-    """Frequency-ordered user and item maps stacked: (kind, id, idx double)."""
-    return frequency_map(split_rows, "user_id", "user").unionByName(
-        frequency_map(split_rows, "parent_asin", "item")
+    """Frequency-ordered user and item maps stacked: (kind, id, idx double), in one distributed sort."""
+    train = _train(split_rows)
+    counts = train.groupBy(F.lit("user").alias("kind"), F.col("user_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("_n")
+    ).unionByName(
+        train.groupBy(F.lit("item").alias("kind"), F.col("parent_asin").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    indexed = dense_index(counts, [F.col("kind").asc(), F.col("_n").desc(), F.col("id").asc()], idx_col="_pos")
+    starts = F.broadcast(indexed.groupBy("kind").agg(F.min("_pos").alias("_start")))
+    return indexed.join(starts, "kind").select(
+        "kind", "id", (F.col("_pos") - F.col("_start")).cast("double").alias("idx")
     )
 
 

@@ -19,7 +19,7 @@ from coldrank.operators import activity, analysis, catalogue, simulate, split, v
 from coldrank.operators import als as als_ops
 from coldrank.operators import profiles as prof
 from coldrank.operators.popularity import item_popularity as _item_popularity
-from coldrank.operators.popularity import popularity_lists, popularity_order
+from coldrank.operators.popularity import recommend_popular
 from coldrank.operators.popularity import popularity_topk as _popularity_topk
 from coldrank.operators.evaluation import cold_start_metrics
 from coldrank.plans import analysis as analysis_plan
@@ -29,7 +29,7 @@ from coldrank.plans import evaluation as eval_plan
 from coldrank.plans import factor as factor_plan
 from coldrank.plans import preprocess as prep
 from coldrank.plans import twotower as tt
-from coldrank.session import shared_path
+from coldrank.session import reliable_checkpoint, shared_path
 from coldrank.sources import reviews as review_src
 from coldrank.sources.store import materialize, write_csv
 from coldrank.sources.tables import read_table
@@ -50,7 +50,8 @@ def _prepared(spark, d, with_items=False):
 
 
 def _sim(p):
-    return simulate.simulate(p.indexed)
+    # the simulation feeds seeds, truth and per-user levels of every evaluation
+    return reliable_checkpoint(simulate.simulate(p.indexed))
 
 
 # --- analysis of stored metrics -------------------------------------------
@@ -211,7 +212,7 @@ def popularity_cold_eval(spark, d):
     p = _prepared(spark, d)
     sim = _sim(p)
     pop = _item_popularity(p.train, p.item_ids)
-    lists = popularity_lists(simulate.user_levels(sim), popularity_order(pop), exclude=simulate.seeds(sim))
+    lists = recommend_popular(simulate.user_levels(sim), pop, exclude=simulate.seeds(sim))
     return cold_start_metrics(lists, sim, "popularity")
 
 

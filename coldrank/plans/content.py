@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coldrank.config import TOP_K
 from coldrank.operators.evaluation import cold_start_metrics, ranking_metrics
-from coldrank.operators.popularity import item_popularity, popularity_lists, popularity_order
+from coldrank.operators.popularity import item_popularity, recommend_popular
 from coldrank.operators.profiles import item_vector_table, user_mean_profile, weighted_seed_profile
 from coldrank.operators.scoring import top_k_scores
 from coldrank.operators.popularity import COLD_METRICS_TAIL, POPULARITY_ORDER_CTES
@@ -79,7 +79,7 @@ def describe_state(state: ContentState) -> DataFrame:
 def fallback_lists(sim: DataFrame, pop: DataFrame, k: int = TOP_K) -> DataFrame:
     """Popularity lists of (level, user) pairs without any seed (nothing to exclude)."""
     no_seed = user_levels(sim).filter(F.col("n_seed") == 0)
-    return popularity_lists(no_seed, popularity_order(pop), k)
+    return recommend_popular(no_seed, pop, k)
 
 
 def content_cold_topk(sim: DataFrame, state: ContentState, k: int = TOP_K) -> DataFrame:

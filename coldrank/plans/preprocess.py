@@ -59,7 +59,7 @@ def prepare_from_reviews(reviews: DataFrame, pct: int = TEST_PCT, split: DataFra
         split = reliable_checkpoint(active_user_split(reviews, pct=pct))
     vocab = vocab_index(split)
     users, items_map = user_map(vocab), item_map(vocab)
-    indexed = index_interactions(split, users, items_map)
+    indexed = reliable_checkpoint(index_interactions(split, users, items_map))
     return Prepared(indexed=indexed, items=None, users=users, item_ids=items_map, split=split)
 
 
