@@ -1,0 +1,44 @@
+"""Incremental review validation with Structured Streaming.
+
+New review files dropped into a folder are read as a stream with the declared
+review schema, tagged with the same rules as the batch validation, and appended
+to one output folder partitioned by status (clean / quarantine). The file sink
+keeps a log in the checkpoint location, so every input file is processed once,
+across restarts and lost executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from coldrank.sources.reviews import tag_reviews
+from coldrank.sources.tables import REVIEW_SCHEMA
+
+
+def review_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Review rows of the Parquet files arriving in source_dir, tagged with status and reason."""
+    reader = spark.readStream.schema(REVIEW_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    tagged = tag_reviews(reader.parquet(source_dir))
+    return tagged.withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+
+def validate_review_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_location: str,
+                           available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the validation stream; with available_now it processes the files present and stops."""
+    writer = (
+        review_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .partitionBy("status")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_location)
+        .outputMode("append")
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

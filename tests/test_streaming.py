@@ -1,0 +1,38 @@
+"""The streaming validation processes each arriving file once and tags rows like the batch job."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from coldrank.sources.tables import REVIEW_SCHEMA
+from coldrank.streaming.validation import validate_review_stream
+
+TS = dt.datetime(2020, 1, 1)
+
+
+def _rows(prefix, ratings):
+    # made-up review rows: one bad id, ratings out of range and null
+    out = []
+    for i, r in enumerate(ratings):
+        asin = "b0bad" if i == 0 else f"B0{prefix}{i:07d}"[:10]
+        out.append((f"A{prefix}USER{i}", asin, None, r, "t", "x", 0, True, TS, TS))
+    return out
+
+
+def test_stream_validates_new_files_once(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, n) for n in ("in", "out", "ckpt"))
+    spark.createDataFrame(_rows("1", [5.0, 3.0, None, 6.0]), REVIEW_SCHEMA).write.parquet(os.path.join(src, "a"))
+    validate_review_stream(spark, os.path.join(src, "*"), out, ckpt).awaitTermination()
+    first = spark.read.parquet(out)
+    assert first.count() == 4
+    reasons = sorted(r.reason for r in first.filter("status = 'quarantine'").collect())
+    assert reasons == ["bad_item_id", "null_rating", "rating_range"]
+
+    spark.createDataFrame(_rows("2", [4.0, 2.0]), REVIEW_SCHEMA).write.parquet(os.path.join(src, "b"))
+    validate_review_stream(spark, os.path.join(src, "*"), out, ckpt).awaitTermination()
+    second = spark.read.parquet(out)
+    assert second.count() == 6
+    assert second.filter(F.col("status") == "clean").count() == 2
