@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldrank.config import FOLD_IN_ALPHA, FOLD_IN_REG
+from coldrank.operators.simulate import COLD_START_CTES
+from coldrank.operators.vocab import PREPARED_CTES
 from coldrank.session import ship_package
 from coldrank.functions.vectors import (
     as_doubles,
@@ -130,3 +132,49 @@ def fold_in_user(gram: DataFrame, keys=("k_pct", "user_idx")) -> DataFrame:
         [gram.schema[k] for k in keys] + [T.StructField("vec", T.ArrayType(T.DoubleType()))]
     )
     return gram.select(*keys, "gram", "rhs").mapInPandas(_solve_batches, schema)
+
+
+# SQL forms over the raw tables. Element-wise sums unnest each vector with its
+# positions and aggregate per position.
+ITEM_FACTOR_CTES = """
+fdim AS (SELECT max(len(features)) AS d FROM item_factors),
+fac AS (SELECT i.item_idx,
+               coalesce(CAST(f.features AS DOUBLE[]), list_transform(range((SELECT d FROM fdim)), lambda x: 0.0)) AS features
+        FROM items i LEFT JOIN item_factors f USING (parent_asin))
+"""
+
+ITEM_FACTOR_TABLE_SQL = f"""
+WITH {PREPARED_CTES}, {ITEM_FACTOR_CTES}
+SELECT item_idx, features FROM fac
+"""
+
+USER_MEAN_FACTOR_SQL = f"""
+WITH {PREPARED_CTES}, {ITEM_FACTOR_CTES},
+el AS (SELECT t.user_idx, unnest(f.features) AS x, unnest(range(len(f.features))) AS pos
+       FROM indexed t JOIN fac f USING (item_idx) WHERE t.split = 'train')
+SELECT user_idx, list(m ORDER BY pos) AS mean_factor
+FROM (SELECT user_idx, pos, avg(x) AS m FROM el GROUP BY 1, 2) g GROUP BY user_idx
+"""
+
+MEAN_SEED_FACTOR_SQL = f"""
+WITH {COLD_START_CTES}, {ITEM_FACTOR_CTES},
+el AS (SELECT s.k_pct, s.user_idx, unnest(f.features) AS x, unnest(range(len(f.features))) AS pos
+       FROM sim s JOIN fac f USING (item_idx) WHERE s.is_seed)
+SELECT k_pct, user_idx, list(m ORDER BY pos) AS mean_factor
+FROM (SELECT k_pct, user_idx, pos, avg(x) AS m FROM el GROUP BY 1, 2, 3) g GROUP BY 1, 2
+"""
+
+FOLDIN_GRAM_SQL = f"""
+WITH {COLD_START_CTES}, {ITEM_FACTOR_CTES},
+sr AS (SELECT s.k_pct, s.user_idx, 1 + 40 * coalesce(s.rating, 0.0) AS c, f.features AS y, len(f.features) AS d
+       FROM sim s JOIN fac f USING (item_idx) WHERE s.is_seed),
+ge AS (SELECT k_pct, user_idx, d, unnest(range(d * d)) AS pos,
+              unnest(list_transform(range(d * d), lambda p: c * y[p // d + 1] * y[p % d + 1])) AS v FROM sr),
+be AS (SELECT k_pct, user_idx, unnest(range(d)) AS pos, unnest(list_transform(y, lambda x: c * x)) AS v FROM sr),
+g AS (SELECT k_pct, user_idx,
+             list(s + CASE WHEN pos % (d + 1) = 0 THEN 0.01 ELSE 0.0 END ORDER BY pos) AS gram
+      FROM (SELECT k_pct, user_idx, d, pos, sum(v) AS s FROM ge GROUP BY 1, 2, 3, 4) x GROUP BY 1, 2),
+b AS (SELECT k_pct, user_idx, list(s ORDER BY pos) AS rhs
+      FROM (SELECT k_pct, user_idx, pos, sum(v) AS s FROM be GROUP BY 1, 2, 3) x GROUP BY 1, 2)
+SELECT k_pct, user_idx, gram, rhs FROM g JOIN b USING (k_pct, user_idx)
+"""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldrank.config import TEST_PCT
-from coldrank.operators.catalogue import item_table, item_text_clean, meta_seen_items
+from coldrank.operators.catalogue import ITEM_TEXT_CLEAN_SQL, item_table, item_text_clean, meta_seen_items
 from coldrank.operators.split import active_user_split
-from coldrank.operators.vocab import index_interactions, item_map, user_map, vocab_index
+from coldrank.operators.vocab import PREPARED_CTES, index_interactions, item_map, user_map, vocab_index
 from coldrank.session import reliable_checkpoint
 from coldrank.sources.reviews import read_meta, read_reviews
 from coldrank.sources.store import exists, load, materialize
@@ -165,3 +165,31 @@ def dataset_stats(p: Prepared) -> DataFrame:
         (total / F.col("n_items")).alias("per_item"),
         "rating_min", "rating_max",
     )
+
+
+# SQL forms over the raw tables.
+_SIZES_CTES = f"""
+{PREPARED_CTES},
+clean AS ({ITEM_TEXT_CLEAN_SQL}),
+itab AS (SELECT c.parent_asin, c.text, i.item_idx FROM clean c JOIN items i USING (parent_asin)),
+sizes AS (SELECT (SELECT count(*) FROM users) AS n_users, (SELECT count(*) FROM items) AS n_items,
+                 (SELECT count(*) FROM indexed WHERE split = 'train') AS n_train,
+                 (SELECT count(*) FROM indexed WHERE split = 'test') AS n_test,
+                 (SELECT count(DISTINCT parent_asin) FROM itab) AS n_with_text,
+                 (SELECT min(rating) FROM indexed) AS rating_min, (SELECT max(rating) FROM indexed) AS rating_max)
+"""
+
+PREPROCESS_JOB_SQL = f"""
+WITH {_SIZES_CTES}
+SELECT n_users, n_items, n_train, n_test, n_with_text AS n_items_with_text FROM sizes
+"""
+
+DATASET_STATS_SQL = f"""
+WITH {_SIZES_CTES}
+SELECT n_users, n_items, n_with_text AS n_items_with_meta, n_train, n_test, n_train + n_test AS n_total,
+       100.0 * n_train / (n_train + n_test) AS train_pct, 100.0 * n_test / (n_train + n_test) AS test_pct,
+       100.0 * (n_train + n_test) / (n_users * n_items) AS density_pct,
+       (n_train + n_test) / n_users AS per_user, (n_train + n_test) / n_items AS per_item,
+       rating_min, rating_max
+FROM sizes
+"""

@@ -9,8 +9,6 @@ per-file count table turns that into a global position.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,3 +128,18 @@ def review_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     stored = spark.read.parquet(out_dir)
     quarantine = stored.filter(F.col("status") == "quarantine")
     return quarantine.select("user_id", "parent_asin", "rating", "reason")
+
+
+# SQL forms over the raw tables.
+REVIEW_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT user_id, parent_asin, rating,
+         CASE WHEN rating IS NULL THEN 'null_rating'
+              WHEN NOT (rating BETWEEN 1 AND 5) OR NOT isfinite(rating) THEN 'rating_range'
+              WHEN parent_asin IS NULL OR NOT regexp_full_match(parent_asin, '[0-9A-Z]{10}') THEN 'bad_item_id'
+         END AS reason
+  FROM book_reviews) t
+WHERE reason IS NOT NULL
+"""
+
+META_SOURCE_EXTRACT_SQL = "SELECT title, parent_asin, subtitle, description, author FROM book_meta"
