@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import SparkSession
 
 from coldrank.config import SEED
-from coldrank.operators import activity, analysis, catalogue, simulate, split, vocab
+from coldrank.operators import activity, analysis, catalogue, simulate, split, sweep, vocab
 from coldrank.operators import als as als_ops
 from coldrank.operators import profiles as prof
 from coldrank.operators.popularity import item_popularity as _item_popularity
@@ -361,6 +361,10 @@ def ratio_sweep(spark, d):
     return factor_plan.ratio_sweep(spark, _reviews(spark, d))
 
 
+def ratio_sweep_item_mean(spark, d):
+    return sweep.item_mean_sweep(split.active_user_split(_reviews(spark, d)))
+
+
 # --- hybrid two-tower recommender ---------------------------------------------
 
 def twotower_examples(spark, d):

@@ -1,4 +1,4 @@
-"""Catalogue, validation, preparation-size and factor-profile queries against their SQL forms."""
+"""Catalogue, validation, preparation-size, factor-profile and baseline-sweep queries against their SQL forms."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from coldrank.operators import catalogue, profiles
+from coldrank.operators import catalogue, profiles, sweep
 from coldrank.plans import catalog, preprocess
 from coldrank.sources import reviews
 from conftest import assert_same_rows, data_root, duck
@@ -24,6 +24,7 @@ CASES = [
     ("user_mean_factor", profiles.USER_MEAN_FACTOR_SQL),
     ("mean_seed_factor", profiles.MEAN_SEED_FACTOR_SQL),
     ("foldin_gram", profiles.FOLDIN_GRAM_SQL),
+    ("ratio_sweep_item_mean", sweep.RATIO_SWEEP_ITEM_MEAN_SQL),
 ]
 
 
@@ -32,3 +33,10 @@ CASES = [
 def test_query_matches_sql(spark, folder, name, sql):
     d = os.path.join(data_root(), folder)
     assert_same_rows(getattr(catalog, name)(spark, d), sql, duck(d))
+
+
+def test_item_mean_sweep_rejects_full_holdout(spark, sf001):
+    from coldrank.operators.split import active_user_split
+    from coldrank.sources.reviews import read_reviews
+    with pytest.raises(ValueError, match="1..99"):
+        sweep.item_mean_sweep(active_user_split(read_reviews(spark, sf001)), pcts=(50, 100))
