@@ -17,7 +17,9 @@ from coldrank.operators.profiles import fold_in_user, foldin_gram
 from coldrank.operators.scoring import top_k_scores
 from coldrank.operators.simulate import seeds
 from coldrank.plans.content import fallback_lists
+from coldrank.operators.split import active_user_split, split_label
 from coldrank.plans.preprocess import prepare_from_reviews
+from coldrank.session import reliable_checkpoint
 
 
 def fold_in_vectors(sim: DataFrame, factors: DataFrame) -> DataFrame:
@@ -39,10 +41,17 @@ def als_cold_eval(sim: DataFrame, lists: DataFrame, k: int = TOP_K) -> DataFrame
 
 
 def ratio_sweep(spark: SparkSession, reviews: DataFrame, pcts=range(10, 100, 10), k: int = TOP_K) -> DataFrame:
-    """Per held-out percent: indexed train/test sizes, rating errors and ranking quality of a fresh fit."""
+    """Per held-out percent: indexed train/test sizes, rating errors and ranking quality of a fresh fit.
+
+    A row's position in its user's order does not depend on the percent, so the
+    ranked active rows are computed and checkpointed once; each percent only
+    relabels them with its own cut-off.
+    """
+    ranked = reliable_checkpoint(active_user_split(reviews))
     rows = None
     for pct in pcts:
-        p = prepare_from_reviews(reviews, pct=int(pct))
+        split = ranked.withColumn("split", split_label(pct=int(pct)))
+        p = prepare_from_reviews(reviews, pct=int(pct), split=split)
         model = als_fit(p.train)
         sizes = p.indexed.agg(
             F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("long").alias("n_train"),

@@ -136,3 +136,21 @@ def test_twotower_training_lowers_loss(spark, sf01, prepared):
     reprs = item_repr(model, factors, vectors)
     assert reprs.count() == p.item_ids.count()
     assert reprs.filter(F.size("repr") != 16).count() == 0
+
+
+def test_ratio_sweep_sizes_and_laws(spark, sf001):
+    from coldrank.operators.split import active_user_split
+    from coldrank.operators.sweep import item_mean_sweep
+    from coldrank.sources.reviews import read_reviews
+
+    reviews = read_reviews(spark, sf001)
+    pcts = (20, 50)
+    fitted = {r.pct: r for r in FP.ratio_sweep(spark, reviews, pcts=pcts).collect()}
+    baseline = {r.pct: r for r in item_mean_sweep(active_user_split(reviews), pcts=pcts).collect()}
+    assert sorted(fitted) == list(pcts)
+    for pct in pcts:
+        f, b = fitted[pct], baseline[pct]
+        assert (f.n_train, f.n_test) == (b.n_train, b.n_test)
+        assert f.mae <= f.rmse
+        assert 0.0 <= f.recall <= 1.0 and 0.0 <= f.ndcg <= 1.0
+    assert fitted[50].n_test > fitted[20].n_test
