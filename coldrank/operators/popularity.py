@@ -6,7 +6,7 @@ k + n_seed positions of the global popularity order, instead of scoring every
 book for every user. The first positions are shared by all users (a join key
 every user hits), so they come from a broadcast of the order's head, whose
 size is a fixed parameter; only users with more seeds than the head covers
-join the full order by position.
+join the full order, by blocks of positions.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def recommend_popular(users: DataFrame, pop: DataFrame, k: int = TOP_K, exclude:
     if exclude is not None:
         deepest += int(users.agg(F.max("n_seed")).first()[0] or 0)
     if deepest <= head_positions:
-        return popularity_lists(users, popularity_head(pop, deepest), k, exclude, head_positions)
+        return popularity_lists(users, popularity_head(pop, deepest), k, exclude, head_positions, any_deep=False)
     return popularity_lists(users, popularity_order(pop), k, exclude, head_positions)
 
 
@@ -84,23 +84,44 @@ def popularity_lists(
     k: int = TOP_K,
     exclude: DataFrame | None = None,
     head_positions: int = HEAD_POSITIONS,
+    any_deep: bool = True,
 ) -> DataFrame:
     """Top-k popularity list of every (k_pct, user_idx) without its excluded books.
 
     users: (k_pct, user_idx, n_seed); order: popularity_order; exclude:
     (k_pct, user_idx, item_idx) pairs never recommended (the seeds).
     Returns (k_pct, user_idx, rank, item_idx, score = pop).
+
+    A user needing at most head_positions positions expands them one by one
+    against the broadcast head. A deeper user (one with very many seeds) asks
+    for blocks of head_positions positions instead: the order is joined on
+    the block number, so that user's candidates are spread over the tasks that
+    hold the blocks, each block keeps its best k after the exclusion, and the
+    final ranking of the user sees at most k rows per block. any_deep=False
+    states that no user needs more than head_positions positions, and leaves
+    the block path out of the plan.
     """
+    block = int(head_positions)
     depth = F.lit(int(k)) + (F.col("n_seed") if exclude is not None else F.lit(0))
-    wanted = users.select(
-        "k_pct", "user_idx", depth.cast("int").alias("_depth")
-    ).withColumn("prank", F.explode(F.sequence(F.lit(1), F.col("_depth"))))
-    head = F.broadcast(order.filter(F.col("prank") <= head_positions))
-    shallow = wanted.filter(F.col("_depth") <= head_positions).join(head, "prank")
-    deep = wanted.filter(F.col("_depth") > head_positions).join(order, "prank")
-    cands = shallow.unionByName(deep).drop("_depth")
+    base = users.select("k_pct", "user_idx", depth.cast("long").alias("_depth"))
+    shallow = base.filter(F.col("_depth") <= block).withColumn(
+        "prank", F.explode(F.sequence(F.lit(1), F.col("_depth").cast("int")))
+    ).join(F.broadcast(order.filter(F.col("prank") <= block)), "prank").withColumn("_blk", F.lit(-1).cast("long"))
+    cands = shallow
+    if any_deep:
+        blocks = base.filter(F.col("_depth") > block).withColumn(
+            "_blk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_depth") - 1) / F.lit(block)).cast("long")))
+        )
+        numbered = order.withColumn("_blk", F.floor((F.col("prank") - 1) / F.lit(block)).cast("long"))
+        cands = cands.unionByName(blocks.join(numbered, "_blk").filter(F.col("prank") <= F.col("_depth")))
+    cands = cands.drop("_depth")
     if exclude is not None:
         cands = cands.join(exclude.select("k_pct", "user_idx", "item_idx"), ["k_pct", "user_idx", "item_idx"], "left_anti")
+    if any_deep:
+        by_block = Window.partitionBy("k_pct", "user_idx", "_blk").orderBy("prank")
+        deep_best = cands.filter(F.col("_blk") >= 0).withColumn("_r", F.row_number().over(by_block)).filter(
+            F.col("_r") <= k).drop("_r")
+        cands = cands.filter(F.col("_blk") < 0).unionByName(deep_best)
     w = Window.partitionBy("k_pct", "user_idx").orderBy("prank")
     ranked = cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(

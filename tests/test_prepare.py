@@ -130,3 +130,21 @@ def test_popularity_deep_users_path(prepared):
     a = P.popularity_lists(users, order, 10, exclude=ex)
     b = P.popularity_lists(users, order, 10, exclude=ex, head_positions=3)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_popularity_lists_brute_force(spark):
+    """A user whose seeds are the most popular books reaches past many blocks; ties order by item."""
+    pops = [(i, (40 - i) // 2) for i in range(40)]
+    pop = spark.createDataFrame(pops, "item_idx int, pop long")
+    seeds = {(5, 1): list(range(25)), (5, 2): [0, 3, 7], (5, 3): []}
+    users = spark.createDataFrame([(k, u, len(s)) for (k, u), s in seeds.items()], "k_pct int, user_idx int, n_seed long")
+    ex = spark.createDataFrame([(k, u, i) for (k, u), s in seeds.items() for i in s],
+                               "k_pct int, user_idx int, item_idx int")
+    order = sorted(pops, key=lambda r: (-r[1], r[0]))
+    want = []
+    for (k, u), s in seeds.items():
+        kept = [r for r in order if r[0] not in s][:10]
+        want += [(k, u, rank + 1, i, float(p)) for rank, (i, p) in enumerate(kept)]
+    for head in (4, 7, 1000):
+        got = P.popularity_lists(users, P.popularity_order(pop), 10, exclude=ex, head_positions=head)
+        assert sorted(map(tuple, got.collect())) == sorted(want)
