@@ -11,6 +11,7 @@ import posixpath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REVIEW_SCHEMA = T.StructType([
@@ -68,6 +69,15 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("n_users", T.LongType()),
 ])
 
+# Columns of the metrics CSV that the evaluation stage writes (one header line).
+METRICS_CSV_SCHEMA = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("k_pct", T.IntegerType()),
+    T.StructField("recall", T.DoubleType()),
+    T.StructField("ndcg", T.DoubleType()),
+    T.StructField("n_users", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "book_reviews": REVIEW_SCHEMA,
     "book_meta": META_SCHEMA,
@@ -131,3 +141,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> D
     """Read a named input table from data_dir with its declared schema checked."""
     path = table_path(data_dir, name)
     return check_schema(read_parquet(spark, path), SCHEMAS[name], path, columns)
+
+
+def read_metrics_csv(spark: SparkSession, path: str, run_id: int = 0, dataset: str | None = None,
+                     split_pct: int | None = None, top_k: int | None = None) -> DataFrame:
+    """Metric rows of a metrics CSV (file or folder with a header line), in the metrics table's schema.
+
+    The header must name the CSV columns; a malformed value stops the read.
+    The run columns the CSV does not carry come from the arguments.
+    """
+    reader = (spark.read.schema(METRICS_CSV_SCHEMA).option("header", True)
+              .option("enforceSchema", False).option("mode", "FAILFAST"))
+    try:
+        rows = reader.csv(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise MissingSourceError(f"metrics file {path} does not exist") from exc
+        raise
+    run = {"run_id": run_id, "dataset": dataset, "split_pct": split_pct, "top_k": top_k}
+    return rows.select(
+        *[F.lit(run[f.name]).cast(f.dataType).alias(f.name) for f in METRICS_SCHEMA.fields if f.name in run],
+        *METRICS_CSV_SCHEMA.fieldNames(),
+    )
