@@ -81,19 +81,28 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (Arrow batches, grouped maps) need
     the package there. When it is not installed in site-packages, a zip of it
-    is added with addPyFile, which Spark copies to every executor.
+    is written below the shared checkpoint folder and added with addPyFile,
+    which Spark copies to every executor. A shared folder on a remote file
+    system cannot be written with plain file calls; there the package has to
+    be installed on the workers (or passed with --py-files).
     """
     import os
     import shutil
-    import tempfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED_APPS:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     if "site-packages" not in package_dir:
-        archive_dir = tempfile.mkdtemp(prefix="coldrank-pkg-")
-        archive = shutil.make_archive(os.path.join(archive_dir, "coldrank"), "zip",
+        root = shared_path(spark, "pkg", app)
+        if "://" in root and not root.startswith("file:"):
+            raise RuntimeError(
+                f"coldrank is not installed on the workers and {root} is not a local path; "
+                "install the package on every node or pass it with --py-files"
+            )
+        local_root = root[len("file:"):] if root.startswith("file:") else root
+        os.makedirs(local_root, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(local_root, "coldrank"), "zip",
                                       os.path.dirname(package_dir), os.path.basename(package_dir))
         spark.sparkContext.addPyFile(archive)
     _SHIPPED_APPS.add(app)
