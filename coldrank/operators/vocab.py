@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldrank.operators.joins import salted_join
 from coldrank.operators.ranking import dense_index
 from coldrank.operators.split import ACTIVE_USER_SPLIT_SQL
+from coldrank.session import reliable_checkpoint
 
 KINDS = (("user", "user_id"), ("item", "parent_asin"))
 
@@ -78,20 +80,25 @@ def item_map(vocab: DataFrame) -> DataFrame:
 def index_interactions(split_rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Split rows with user_idx and item_idx; rows with an id outside the maps are dropped.
 
-    users is (user_id, user_idx), items is (parent_asin, item_idx). The joins are
-    equi-joins on the id; a reviewer holding a large share of rows makes one
-    join partition large, which AQE's skew-join handling splits.
+    users is (user_id, user_idx), items is (parent_asin, item_idx). Both are
+    salted joins: a reviewer or book holding a large share of the rows is
+    spread over several tasks instead of one.
     """
-    joined = split_rows.join(users, "user_id").join(items, "parent_asin")
+    joined = salted_join(salted_join(split_rows, users, ["user_id"]), items, ["parent_asin"])
     return joined.select("split", "user_id", "parent_asin", "rating", "user_idx", "item_idx")
 
 
 def vocab_coverage(split_rows: DataFrame) -> DataFrame:
-    """Per split: rows, rows whose user and book are in the training vocabulary, and the rest."""
+    """Per split: rows, rows whose user and book are in the training vocabulary, and the rest.
+
+    The split rows feed the vocabularies, the hot-key counts and both joins, so
+    they are checkpointed once.
+    """
+    split_rows = reliable_checkpoint(split_rows)
     train = _train(split_rows)
     users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
     items = train.select("parent_asin").distinct().withColumn("_i", F.lit(True))
-    flagged = split_rows.join(users, "user_id", "left").join(items, "parent_asin", "left")
+    flagged = salted_join(salted_join(split_rows, users, ["user_id"], "left"), items, ["parent_asin"], "left")
     kept = F.col("_u").isNotNull() & F.col("_i").isNotNull()
     out = flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),
