@@ -266,8 +266,12 @@ def vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def pack(docs: DataFrame, ranks: str, capacity: int = CAPACITY) -> DataFrame:
+    """The pieces of all rows of docs (doc_id, text) and their places in the sequences."""
+    pieces = reliable_checkpoint(tokenize(docs, ranks, capacity, keep_ids=False))
+    return place(pieces, capacity).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed sequences."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = reliable_checkpoint(tokenize(docs, vocabulary(), keep_ids=False))
-    return place(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pack(read_table(spark, data_dir, "documents"), vocabulary())

@@ -39,8 +39,8 @@ UNICODE = re.compile(r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 URL_SAFE = str.maketrans("-_", "+/")
 
-# Compressed layers that grow beyond this many bytes are not unpacked further; they are counted, not ignored.
-MAX_INFLATED = 64 << 20
+# Compressed layers are unpacked and scanned in blocks of about this many bytes.
+BLOCK_BYTES = 16 << 20
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -129,14 +129,37 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, byte_wise: bool) -> _Layer |
     return _Layer("".join(out), layer, pieces, None)
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """What gzip or zlib data holds; None if it is neither or grows too large."""
-    engine = zlib.decompressobj(wbits=47)
-    try:
-        out = engine.decompress(data, MAX_INFLATED + 1)
-    except zlib.error:
-        return None
-    return out if len(out) <= MAX_INFLATED else None
+def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """data, or what it holds if it is gzip or zlib data, however often that is nested (but for data that hold themselves).
+
+    Secrets and encodings never cross a line end, so large layers come in blocks of whole lines. Broken data
+    gives what could be unpacked before the fault.
+    """
+    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or len(data) < 7 or int.from_bytes(data[:2], "big") % 31):
+        yield data
+        return
+    engine, rest, kept = zlib.decompressobj(wbits=47), data, b""
+    first = True
+    while not engine.eof:
+        try:
+            part = engine.decompress(rest, BLOCK_BYTES)
+        except zlib.error:
+            break
+        rest = engine.unconsumed_tail
+        if not part and not rest:
+            break
+        kept += part
+        if first and kept[:1] in (b"\x1f", b"\x78"):  # compressed again, perhaps: that needs all of it
+            continue
+        first = False
+        cut = kept.rfind(b"\n") + 1
+        if cut:
+            yield kept[:cut]
+            kept = kept[cut:]
+    if first and kept and kept not in seen:
+        yield from _blocks(kept, seen | {data})
+    elif kept and not first:
+        yield kept
 
 
 def _unpacked(layer: _Layer) -> Iterator[_Layer]:
@@ -149,17 +172,13 @@ def _unpacked(layer: _Layer) -> Iterator[_Layer]:
             data = binascii.a2b_base64(run.translate(URL_SAFE) + "=" * (-len(run) % 4))
         except binascii.Error:
             continue
-        while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 6 and int.from_bytes(data[:2], "big") % 31 == 0:
-            inner = _inflated(data)
-            if inner is None or inner == data:
-                break
-            data = inner
-        try:
-            text = data.decode("utf-8")
-        except UnicodeDecodeError:
-            continue
-        if text and (text.isprintable() or text.translate({9: 32, 10: 32, 13: 32}).isprintable()):
-            yield _Layer(text, layer, [], m.span())
+        for block in _blocks(data):
+            try:
+                text = block.decode("utf-8")
+            except UnicodeDecodeError:
+                continue
+            if text and (text.isprintable() or text.translate({9: 32, 10: 32, 13: 32}).isprintable()):
+                yield _Layer(text, layer, [], m.span())
 
 
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
