@@ -27,17 +27,18 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldrank.llm.common import read_table, text_bytes, text_slices
 from coldrank.llm.near_duplicates import _MULTIPLIER, _mixed, _powers
-from coldrank.session import checked_broadcast, reliable_checkpoint
+from coldrank.session import checked_broadcast
 
 LENGTH = 50
 GRAM = 20
-# Text whose phrases are gathered in one task.
-GROUP_BYTES = 24 << 20
+# Text whose phrases meet in one task.
+PART_BYTES = 24 << 20
 
 _LOW = np.uint64((1 << 32) - 1)
 _48 = np.uint64((1 << 48) - 1)
@@ -87,143 +88,180 @@ def _names(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return _mixed(trigger * np.uint64(_MULTIPLIER) + phrase)
 
 
-def _grouped(docs: np.ndarray, names: np.ndarray, kind: bool) -> list[tuple[int, bytes, bool]]:
-    """(doc_id, names, kind) for each document."""
-    order = np.argsort(docs, kind="stable")
-    docs, names = docs[order], names[order]
-    cuts = np.flatnonzero(np.diff(docs)) + 1
-    starts = [0, *cuts.tolist()] if len(docs) else []
-    return [(int(docs[a]), names[a:b].tobytes(), kind) for a, b in zip(starts, [*starts[1:], len(docs)], strict=True)]
+def _merged(spans: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans (start, stop) with those of one text that touch made one, and their texts."""
+    order = np.lexsort((spans[:, 0], text))
+    text = text[order].astype(np.int64)
+    start, stop = (spans[order] + (text << 32)[:, None]).T
+    reach = np.maximum.accumulate(stop) if len(stop) else stop
+    new = np.ones(len(text), bool)
+    new[1:] = start[1:] > reach[:-1]
+    at = np.flatnonzero(new)
+    ends = reach[np.append(at[1:], len(text)) - 1] if len(at) else reach
+    return np.column_stack([start[at], ends]) - (text[at] << 32)[:, None], text[at]
 
 
-def _found_batch(rows: list[tuple[int, bytes, bool]]) -> list[pa.Array]:
-    doc_id, names, whole = zip(*rows, strict=True) if rows else ((), (), ())
-    return [pa.array(doc_id, pa.int64()), pa.array(names, pa.binary()), pa.array(whole, pa.bool_())]
+def _packed(part: np.ndarray, parts: int, text: np.ndarray, owners: np.ndarray, values: np.ndarray) -> list[bytes]:
+    """For each part one block with its values (rows of 16-bit numbers) and, once per text, whose they are.
 
+    text, the row in `owners` of each value, is in order.
+    """
+    order = np.argsort(part, kind="stable")
+    text, values = text[order], values[order]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+    blocks = []
+    for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+        rows, counts = np.unique(text[start:stop], return_counts=True)
+        head = [len(rows).to_bytes(8, "little"), owners[rows].tobytes(), counts.astype(np.uint32).tobytes()]
+        blocks.append(b"".join([*head, values[start:stop].tobytes()]))
+    return blocks
+
+
+def _unpacked(blocks: list[bytes], owner_width: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owner of each value, and the values, of some blocks."""
+    owners, values = [np.zeros((0, owner_width), np.int64)], [np.zeros((0, width), np.uint16)]
+    for block in blocks:
+        n = int.from_bytes(block[:8], "little")
+        at = 8 + 8 * owner_width * n
+        rows = np.frombuffer(block, np.int64, owner_width * n, 8).reshape(-1, owner_width)
+        owners.append(np.repeat(rows, np.frombuffer(block, np.uint32, n, at), axis=0))
+        values.append(np.frombuffer(block, np.uint16, -1, at + 4 * n).reshape(-1, width))
+    return np.concatenate(owners), np.concatenate(values)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """True for each row that differs from the one before in any column."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def _by_owner(owners: np.ndarray, data: np.ndarray) -> list[tuple[tuple[int, ...], bytes]]:
+    """The rows of data of each owner, as bytes."""
+    order = np.lexsort(owners.T)
+    owners, data = owners[order], data[order]
+    starts = np.flatnonzero(_changes(*owners.T)).tolist() if len(owners) else []
+    return [(tuple(owners[a].tolist()), data[a:b].tobytes()) for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
 
-def _dictionary(docs: DataFrame) -> DataFrame:
-    """(doc_id, names, whole): the phrases of each document to look at again.
 
-    `whole` ones occur in an earlier document. The others are the first of their kind but share
-    their trigger with another phrase.
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    names, types = zip(*(field.split() for field in schema.split(", ")), strict=True)
+    of = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.Table.from_arrays([pa.array(c, of[t]) for c, t in zip(columns, types, strict=True)], names)
+
+
+PHRASES = "doc_id bigint, data binary, repeated boolean"
+
+
+def _dictionary(docs: DataFrame, parts: int) -> DataFrame:
+    """(doc_id, data, repeated): the names of the phrases of each document that matter.
+
+    Repeated phrases occur in an earlier document. The others are the first of their kind, but share their
+    trigger with another phrase.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = np.uint64(total // GROUP_BYTES + 1)
 
     def parse(batches):
         for batch in text_slices(batches):
             parsed = Parse(batch.column("text"))
-            doc = np.asarray(batch.column("doc_id"))[parsed.text]
-            # one row for each distinct phrase of the slice: a passage in most documents stays small
-            order = np.lexsort((doc, parsed.phrase, parsed.trigger))
-            doc, trigger, phrase = doc[order], parsed.trigger[order], parsed.phrase[order]
-            new = np.ones(len(doc), bool)
-            new[1:] = (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])
-            first = doc[new][np.cumsum(new) - 1] if len(doc) else doc
-            later = doc > first
-            rows = _grouped(doc[later], _names(trigger[later], phrase[later]), True)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(rows), pa.int32()), *_found_batch(rows)], ["part", "doc_id", "names", "whole"])
-            doc, trigger, phrase = doc[new], trigger[new], phrase[new]
-            part = (trigger % groups).astype(np.int32)
-            order = np.lexsort((doc, part))
-            doc, trigger, phrase, part = doc[order], trigger[order], phrase[order], part[order]
-            cuts = np.searchsorted(part, np.arange(int(groups) + 1))
-            packed = []
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                ids, counts = np.unique(doc[a:b], return_counts=True)
-                halves = np.column_stack([trigger[a:b], phrase[a:b]]).view(np.uint16).reshape(-1, 2, 4)[:, :, :3]
-                packed.append(b"".join([len(ids).to_bytes(8, "little"), ids.tobytes(), counts.astype(np.uint32).tobytes(), halves.tobytes()]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(int(groups)), pa.int32()), pa.nulls(int(groups), pa.int64()), pa.array(packed, pa.binary()),
-                 pa.nulls(int(groups), pa.bool_())], ["part", "doc_id", "names", "whole"],
-            )
+            ids = np.asarray(batch.column("doc_id"))
+            # a phrase leaves the slice once, for its first document; a passage in most documents stays small
+            order = np.lexsort((ids[parsed.text], parsed.phrase, parsed.trigger))
+            text, trigger, phrase = parsed.text[order], parsed.trigger[order], parsed.phrase[order]
+            new = _changes(trigger, phrase)
+            later = ids[text] > ids[text[new]][np.cumsum(new) - 1]
+            found = _by_owner(ids[text[later], None], _names(trigger[later], phrase[later]))
+            chosen = np.sort(order[new])
+            trigger, phrase = parsed.trigger[chosen], parsed.phrase[chosen]
+            values = np.column_stack([trigger, phrase]).view(np.uint16).reshape(-1, 2, 4)[:, :, :3].reshape(-1, 6)
+            blocks = _packed(trigger % np.uint64(parts), parts, parsed.text[chosen], ids[:, None], values)
+            rows = [(doc % parts, doc, names, True) for (doc,), names in found]
+            rows += [(i, None, block, None) for i, block in enumerate(blocks)]
+            yield from _table(rows, f"part int, {PHRASES}").to_batches()
 
     def gather(table: pa.Table) -> pa.Table:
-        docs, entries = [], []
-        for block in table.column("names"):
-            data = block.as_buffer()
-            n = int.from_bytes(data[:8].to_pybytes(), "little")
-            ids = np.frombuffer(data, np.int64, n, 8)
-            docs.append(np.repeat(ids, np.frombuffer(data, np.uint32, n, 8 + 8 * n)))
-            entries.append(np.frombuffer(data, np.uint16, -1, 8 + 12 * n).reshape(-1, 2, 3))
-        doc = np.concatenate(docs)
-        wide = np.zeros((len(doc), 2, 4), np.uint16)
-        wide[:, :, :3] = np.concatenate(entries)
+        packed = pc.is_null(table.column("doc_id"))
+        owners, values = _unpacked(table.filter(packed).column("data").to_pylist(), 1, 6)
+        wide = np.zeros((len(values), 2, 4), np.uint16)
+        wide[:, :, :3] = values.reshape(-1, 2, 3)
         trigger, phrase = wide.reshape(-1, 8).view(np.uint64).T
-        # only triggers that occur twice matter
-        order = np.argsort(trigger, kind="stable")
-        same = trigger[order][1:] == trigger[order][:-1]
-        order = order[np.append(same, False) | np.insert(same, 0, False)]
-        order = order[np.lexsort((doc[order], phrase[order], trigger[order]))]
-        doc, trigger, phrase = doc[order], trigger[order], phrase[order]
-        other = np.ones(len(doc), bool)
-        other[1:] = trigger[1:] != trigger[:-1]
-        new = other.copy()
-        new[1:] |= phrase[1:] != phrase[:-1]
-        first = doc[new][np.cumsum(new) - 1] if len(doc) else doc
-        names, later = _names(trigger, phrase), doc > first
-        kinds = np.add.reduceat(new, np.flatnonzero(other))[np.cumsum(other) - 1] if len(doc) else new
-        shared = new & (kinds > 1)
-        rows = _grouped(doc[later], names[later], True) + _grouped(doc[shared], names[shared], False)
-        return pa.Table.from_arrays(_found_batch(rows), ["doc_id", "names", "whole"])
-
-    found = "doc_id bigint, names binary, whole boolean"
-    parsed = reliable_checkpoint(docs.select("doc_id", "text").mapInArrow(parse, f"part int, {found}"))
-    gathered = parsed.filter("part IS NOT NULL").groupBy("part").applyInArrow(gather, found)
-    return gathered.union(parsed.filter("part IS NULL").drop("part"))
-
-
-def _strings(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(doc_id, text_key, first, last, string): runs of string starts that are repeated, and single strings to compare (by hash)."""
+        order = np.argsort(trigger, kind="stable")  # only triggers that occur twice matter
+        new = _changes(trigger[order])
+        order = order[~(new & np.append(new[1:], True))]
+        order = order[np.lexsort((owners[order, 0], phrase[order], trigger[order]))]
+        doc, trigger, phrase = owners[order, 0], trigger[order], phrase[order]
+        new, other = _changes(trigger, phrase), _changes(trigger)
+        names, later = _names(trigger, phrase), doc > doc[new][np.cumsum(new) - 1]
+        kinds = np.bincount(np.cumsum(other) - 1, new)[np.cumsum(other) - 1]
+        rows = [
+            (doc_id, found, repeated) for repeated, chosen in ((True, later), (False, new & (kinds > 1)))
+            for (doc_id,), found in _by_owner(doc[chosen, None], names[chosen])
+        ]
+        passed = table.filter(pc.invert(packed)).select(["doc_id", "data", "repeated"])
+        return pa.concat_tables([passed, _table(rows, PHRASES)])
 
-    def run(batches):
+    parsed = docs.select("doc_id", "text").mapInArrow(parse, f"part int, {PHRASES}")
+    return parsed.groupBy("part").applyInArrow(gather, PHRASES)
+
+
+SPANS = "doc_id bigint, text_key bigint, data binary"
+
+
+def _strings(docs: DataFrame, phrases: DataFrame, parts: int) -> DataFrame:
+    """(doc_id, text_key, data): the byte spans, pairs of 64-bit numbers, of strings that an earlier document has."""
+
+    def look_up(batches):
         for batch in text_slices(batches):
             parsed = Parse(batch.column("text"))
             names = _names(parsed.trigger, parsed.phrase)
-            rows = np.arange(batch.num_rows + 1)
-            cuts = np.searchsorted(parsed.text, rows)
-            whole, shared = np.zeros(len(names), bool), np.zeros(len(names), bool)
-            for mask, column in ((whole, "whole"), (shared, "shared")):
-                for a, b, wanted in zip(cuts[:-1].tolist(), cuts[1:].tolist(), batch.column(column).to_pylist(), strict=True):
+            cuts = np.searchsorted(parsed.text, np.arange(batch.num_rows + 1)).tolist()
+            repeated, shared = np.zeros(len(names), bool), np.zeros(len(names), bool)
+            for mask, column in ((repeated, "repeated"), (shared, "shared")):
+                for start, stop, wanted in zip(cuts[:-1], cuts[1:], batch.column(column).to_pylist(), strict=True):
                     if wanted:
-                        mask[a:b] = np.isin(names[a:b], np.frombuffer(b"".join(wanted), np.uint64))
-            shared &= ~whole
+                        mask[start:stop] = np.isin(names[start:stop], np.frombuffer(b"".join(wanted), np.uint64))
+            shared &= ~repeated
+            owners = np.column_stack([np.asarray(batch.column(c)) for c in ("doc_id", "text_key")])
+            text = parsed.text[repeated]
+            spans = np.column_stack([parsed.first[repeated], parsed.last[repeated] + LENGTH]) - parsed.offsets[text, None]
+            spans, text = _merged(spans, text)
+            rows = [(doc % parts, doc, key, data) for (doc, key), data in _by_owner(owners[text], spans)]
+            # the phrases that are taken apart into their strings
             size = (parsed.last - parsed.first + 1)[shared]
-            each = np.repeat(parsed.first[shared] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            text = np.concatenate([parsed.text[whole], np.repeat(parsed.text[shared], size)])
-            first = np.concatenate([parsed.first[whole], each]) - parsed.offsets[text]
-            last = np.concatenate([parsed.last[whole], each]) - parsed.offsets[text]
-            string = pa.array(np.concatenate([np.zeros(whole.sum(), np.int64), parsed.hashes(each, each + LENGTH).view(np.int64)]),
-                              mask=np.arange(len(text)) < whole.sum())
-            ids = [batch.column(c).take(pa.array(text)) for c in ("doc_id", "text_key")]
-            yield pa.RecordBatch.from_arrays([*ids, pa.array(first), pa.array(last), string], ["doc_id", "text_key", "first", "last", "string"])
+            start = np.repeat(parsed.first[shared] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            text = np.repeat(parsed.text[shared], size)
+            string = parsed.hashes(start, start + LENGTH)
+            values = np.column_stack([string, (start - parsed.offsets[text]).astype(np.uint64)]).view(np.uint16)[:, :6]
+            rows += [(i, None, None, block) for i, block in enumerate(_packed(string % np.uint64(parts), parts, text, owners, values))]
+            yield from _table(rows, f"part int, {SPANS}").to_batches()
 
-    wanted = found.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("names"))).alias("whole"), F.collect_list(F.when(~F.col("whole"), F.col("names"))).alias("shared")
-    )
-    return docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(run, "doc_id bigint, text_key bigint, first bigint, last bigint, string bigint")
+    def gather(table: pa.Table) -> pa.Table:
+        packed = pc.is_null(table.column("doc_id"))
+        owners, values = _unpacked(table.filter(packed).column("data").to_pylist(), 2, 6)
+        string, start = np.append(values, np.zeros((len(values), 2), np.uint16), axis=1).view(np.uint64).T
+        order = np.lexsort((owners[:, 0], string))
+        doc, new = owners[order, 0], _changes(string[order])
+        order = order[doc > doc[new][np.cumsum(new) - 1]]
+        start = start[order].astype(np.int64)
+        rows = [(*owner, data) for owner, data in _by_owner(owners[order], np.column_stack([start, start + LENGTH]))]
+        passed = table.filter(pc.invert(packed)).select(["doc_id", "text_key", "data"])
+        return pa.concat_tables([passed, _table(rows, SPANS)])
 
+    def names(repeated: bool):
+        return F.collect_list(F.when(F.col("repeated") == repeated, F.col("data")))
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, spans): byte ranges of each text that an earlier document holds; spans may touch or overlap."""
-    docs = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    strings = reliable_checkpoint(_strings(docs, _dictionary(docs)))
-    single = strings.filter("string IS NOT NULL")
-    firsts = single.groupBy("string").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("_end")).filter("source < _end").drop("_end")
-    later = single.join(firsts, "string").filter("doc_id > source").select("doc_id", "text_key", "first", "last")
-    starts = strings.filter("string IS NULL").select("doc_id", "text_key", "first", "last").union(later)
-    return starts.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", F.col("last") + LENGTH)).alias("spans"))
+    wanted = phrases.groupBy("doc_id").agg(names(True).alias("repeated"), names(False).alias("shared"))
+    found = docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(look_up, f"part int, {SPANS}")
+    return found.groupBy("part").applyInArrow(gather, SPANS)
 
 
-def _joined(spans: list[dict] | None) -> list[tuple[int, int]]:
-    """Sorted spans with touching ones made one."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted(tuple(s.values()) for s in spans or ()):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(stop, out[-1][1]))
-        else:
-            out.append((start, stop))
-    return out
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_key, spans): byte spans of each text that an earlier document holds; they may touch or overlap."""
+    docs = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = int(total // PART_BYTES + 1)
+    found = _strings(docs, _dictionary(docs, parts), parts)
+    return found.groupBy("doc_id", "text_key").agg(F.collect_list("data").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -233,10 +271,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, removed, counts, texts = [], [], [], []
             for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                text, spans = text or b"", _joined(spans)
-                ends = [0, *(x for span in spans for x in span), len(text)]
+                text, spans = text or b"", np.frombuffer(b"".join(spans or ()), np.int64).reshape(-1, 2)
+                spans, _ = _merged(spans, np.zeros(len(spans), np.int64))
+                ends = [0, *spans.ravel().tolist(), len(text)]
                 sizes.append(len(text))
-                removed.append(sum(b - a for a, b in spans))
+                removed.append(int((spans[:, 1] - spans[:, 0]).sum()))
                 counts.append(len(spans))
                 texts.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2], strict=True)))
             yield pa.RecordBatch.from_arrays(
