@@ -138,9 +138,11 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 def _by_owner(owners: np.ndarray, data: np.ndarray) -> list[tuple[tuple[int, ...], bytes]]:
     """The rows of data of each owner, as bytes."""
+    if not len(owners):
+        return []
     order = np.lexsort(owners.T)
     owners, data = owners[order], data[order]
-    starts = np.flatnonzero(_changes(*owners.T)).tolist() if len(owners) else []
+    starts = np.flatnonzero(_changes(*owners.T)).tolist()
     return [(tuple(owners[a].tolist()), data[a:b].tobytes()) for a, b in zip(starts, [*starts[1:], len(data)], strict=True)]
 
 
