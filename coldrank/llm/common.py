@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from coldrank.session import ship_package
 
 # Text handled at once by the vectorised Python code; a single longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Words are runs of characters other than blank, tab, line feed, vertical tab, form feed and return.
 WORD_GAP = r"[\x20\x09-\x0D]+"

@@ -38,7 +38,7 @@ from coldrank.session import checked_broadcast
 LENGTH = 50
 GRAM = 20
 # Text whose phrases meet in one task.
-PART_BYTES = 24 << 20
+PART_BYTES = 16 << 20
 
 _LOW = np.uint64((1 << 32) - 1)
 _48 = np.uint64((1 << 48) - 1)
@@ -101,19 +101,19 @@ def _merged(spans: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.column_stack([start[at], ends]) - (text[at] << 32)[:, None], text[at]
 
 
-def _packed(part: np.ndarray, parts: int, text: np.ndarray, owners: np.ndarray, values: np.ndarray) -> list[bytes]:
-    """For each part one block with its values (rows of 16-bit numbers) and, once per text, whose they are.
+def _packed(part: np.ndarray, text: np.ndarray, owners: np.ndarray, values: np.ndarray) -> list[tuple[int, bytes]]:
+    """For each part that occurs one block with its values (rows of 16-bit numbers) and, once per text, whose they are.
 
     text, the row in `owners` of each value, is in order.
     """
     order = np.argsort(part, kind="stable")
-    text, values = text[order], values[order]
-    cuts = np.searchsorted(part[order], np.arange(parts + 1)).tolist()
+    part, text, values = part[order], text[order], values[order]
+    cuts = [*np.flatnonzero(_changes(part)).tolist(), len(part)] if len(part) else [0]
     blocks = []
     for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
         rows, counts = np.unique(text[start:stop], return_counts=True)
         head = [len(rows).to_bytes(8, "little"), owners[rows].tobytes(), counts.astype(np.uint32).tobytes()]
-        blocks.append(b"".join([*head, values[start:stop].tobytes()]))
+        blocks.append((int(part[start]), b"".join([*head, values[start:stop].tobytes()])))
     return blocks
 
 
@@ -176,9 +176,9 @@ def _dictionary(docs: DataFrame, parts: int) -> DataFrame:
             chosen = np.sort(order[new])
             trigger, phrase = parsed.trigger[chosen], parsed.phrase[chosen]
             values = np.column_stack([trigger, phrase]).view(np.uint16).reshape(-1, 2, 4)[:, :, :3].reshape(-1, 6)
-            blocks = _packed(trigger % np.uint64(parts), parts, parsed.text[chosen], ids[:, None], values)
+            blocks = _packed(trigger % np.uint64(parts), parsed.text[chosen], ids[:, None], values)
             rows = [(doc % parts, doc, names, True) for (doc,), names in found]
-            rows += [(i, None, block, None) for i, block in enumerate(blocks)]
+            rows += [(i, None, block, None) for i, block in blocks]
             yield from _table(rows, f"part int, {PHRASES}").to_batches()
 
     def gather(table: pa.Table) -> pa.Table:
@@ -234,7 +234,7 @@ def _strings(docs: DataFrame, phrases: DataFrame, parts: int) -> DataFrame:
             text = np.repeat(parsed.text[shared], size)
             string = parsed.hashes(start, start + LENGTH)
             values = np.column_stack([string, (start - parsed.offsets[text]).astype(np.uint64)]).view(np.uint16)[:, :6]
-            rows += [(i, None, None, block) for i, block in enumerate(_packed(string % np.uint64(parts), parts, text, owners, values))]
+            rows += [(i, None, None, block) for i, block in _packed(string % np.uint64(parts), text, owners, values)]
             yield from _table(rows, f"part int, {SPANS}").to_batches()
 
     def gather(table: pa.Table) -> pa.Table:
