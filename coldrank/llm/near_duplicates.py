@@ -201,9 +201,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
+def _across(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Likely pairs (a, b) between the groups of a bucket, from rows (band, rep, centre, component, sketch).
 
+    All of them, or only the nearest partner of each member in each block.
+
     The members outside the centre's group are compared with each other and with the rest. Both sides are cut
     into blocks, and each task compares two blocks, so no bucket has to fit into one task.
     """
@@ -230,7 +232,8 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
         columns = rows if block.min() == block.max() else np.flatnonzero(block == block.max())
         found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
         for row in rows:
-            near = columns[((bins[columns] == bins[row]).sum(axis=1) >= least) & (component[columns] != component[row])]
+            same = np.where(component[columns] != component[row], (bins[columns] == bins[row]).sum(axis=1), 0)
+            near = columns[same >= (max(least, same.max()) if nearest else least)][: 1 if nearest else None]
             found.append(np.column_stack([np.minimum(rep[near], rep[row]), np.maximum(rep[near], rep[row])]))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -260,11 +263,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         named = rows.join(groups.select(F.col("node").alias(of), F.col("component").alias("_to")), of, "left")
         return named.withColumn(to, F.coalesce("_to", of)).drop("_to")
 
-    staged = label(label(members, "centre", "_centre").drop("centre").withColumnRenamed("_centre", "centre"), "rep", "component")
-    staged = staged.join(classes.select("rep", "sketch"), "rep")
-    across = reliable_checkpoint(_across(staged, percent))
-    more = confirmed(across, docs, percent)
-    groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    # nearest partners first: they join most groups, which leaves few pairs for the round that takes all
+    for nearest in (True, False):
+        staged = label(label(members, "centre", "_centre").drop("centre").withColumnRenamed("_centre", "centre"), "rep", "component")
+        across = _across(staged.join(classes.select("rep", "sketch"), "rep"), percent, nearest)
+        more = confirmed(reliable_checkpoint(across), docs, percent)
+        groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = classes.select("digest", "rep", "copies").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     named = named.filter("copies > 1 OR component IS NOT NULL").select("digest", F.coalesce("component", "rep").alias("_component"))
