@@ -44,42 +44,45 @@ class Model:
 
     def __init__(self, languages: list[str], prior: list[float], words: dict[str, int], grams: dict[str, int], scores: np.ndarray):
         self.languages, self.prior, self.words, self.grams, self.scores = languages, prior, words, grams, scores
-        self.memory: dict[str, np.ndarray] = {}
+        self.memory: dict[str, tuple[list[int], float]] = {}
 
-    def unseen(self, word: str) -> np.ndarray:
-        """The score of an unknown word: the mean over its positions of the longest n-gram known there."""
+    def unseen(self, word: str) -> tuple[list[int], float]:
+        """For an unknown word, the longest n-gram known at each of its positions, and the mean discount for shorter ones."""
         known = self.memory.get(word)
         if known is not None:
             return known
-        marked, total, n = f" {word} ", np.zeros(len(self.languages)), 0
+        marked, rows, steps, grams = f" {word} ", [], 0, self.grams
         for start in range(len(marked) - 1):
             for size in range(min(LONGEST, len(marked) - start), 0, -1):
-                row = self.grams.get(marked[start : start + size])
+                row = grams.get(marked[start : start + size])
                 if row is not None:
-                    total += self.scores[row] + BACKOFF * (LONGEST - size)
-                    n += 1
+                    rows.append(row)
+                    steps += LONGEST - size
                     break
         if len(self.memory) >= MEMORY:
             self.memory.clear()
-        self.memory[word] = total = total / max(n, 1)
-        return total
+        self.memory[word] = found = rows, BACKOFF * steps / max(len(rows), 1)
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its probability under the model."""
         if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         counts = Counter(WORD.findall(text.lower()))
-        rows, times, total = [], [], np.zeros(len(self.languages))
+        rows, times, discount = [], [], 0.0
         for word, n in counts.items():
             row = self.words.get(word)
             if row is None:
-                total += n * self.unseen(word)
+                grams, less = self.unseen(word)
+                rows += grams
+                times += [n / len(grams)] * len(grams) if grams else []
+                discount += n * less
             else:
                 rows.append(row)
                 times.append(n)
+        total = np.asarray(self.prior) + discount
         if rows:
-            total += np.asarray(times, np.float64) @ self.scores[rows]
-        total = total + self.prior
+            total = total + np.asarray(times, np.float64) @ self.scores[rows]
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
