@@ -15,7 +15,7 @@ META_COLUMNS = ("title", "parent_asin", "subtitle", "description", "author")
 
 def meta_seen_items(meta: DataFrame, split_rows: DataFrame) -> DataFrame:
     """Catalogue rows of books that occur in the split rows (left semi join: one row per catalogue row)."""
-    seen = split_rows.select("parent_asin")
+    seen = split_rows.select("parent_asin").distinct()
     return meta.join(seen, "parent_asin", "left_semi").select(*META_COLUMNS)
 
 

@@ -85,9 +85,9 @@ def item_mean_sweep(split_rows: DataFrame, pcts=SWEEP_PCTS) -> DataFrame:
         "pct",
         F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
         n_test.alias("n_test"),
-        F.sqrt(F.col("_se") / F.col("n_scored")).alias("rmse"),
-        (F.col("_ae") / F.col("n_scored")).alias("mae"),
-        (F.col("_predicted") / F.col("n_test")).cast("double").alias("coverage"),
+        F.sqrt(F.try_divide("_se", "n_scored")).alias("rmse"),
+        F.try_divide("_ae", "n_scored").alias("mae"),
+        F.try_divide("_predicted", "n_test").cast("double").alias("coverage"),
         n_scored.alias("n_scored"),
     )
 

@@ -158,11 +158,11 @@ def dataset_stats(p: Prepared) -> DataFrame:
     return base.select(
         "n_users", "n_items", "n_items_with_meta", "n_train", "n_test",
         total.alias("n_total"),
-        (F.lit(100.0) * F.col("n_train") / total).alias("train_pct"),
-        (F.lit(100.0) * F.col("n_test") / total).alias("test_pct"),
-        (F.lit(100.0) * total / (F.col("n_users") * F.col("n_items"))).alias("density_pct"),
-        (total / F.col("n_users")).alias("per_user"),
-        (total / F.col("n_items")).alias("per_item"),
+        F.try_divide(F.lit(100.0) * F.col("n_train"), total).alias("train_pct"),
+        F.try_divide(F.lit(100.0) * F.col("n_test"), total).alias("test_pct"),
+        F.try_divide(F.lit(100.0) * total, F.col("n_users") * F.col("n_items")).alias("density_pct"),
+        F.try_divide(total, "n_users").alias("per_user"),
+        F.try_divide(total, "n_items").alias("per_item"),
         "rating_min", "rating_max",
     )
 

@@ -9,6 +9,8 @@ per-file count table turns that into a global position.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ META_SOURCE_COLUMNS = ("title", "parent_asin", "subtitle", "description", "autho
 REASON_NULL_RATING = "null_rating"
 REASON_RATING_RANGE = "rating_range"
 REASON_BAD_ITEM_ID = "bad_item_id"
-ITEM_ID_PATTERN = "^[0-9A-Z]{10}$"
+ITEM_ID_PATTERN = r"\A[0-9A-Z]{10}\z"
 
 
 def read_reviews(spark: SparkSession, data_dir: str, columns=("user_id", "parent_asin", "rating")) -> DataFrame:
@@ -116,17 +118,17 @@ def tag_reviews(reviews: DataFrame) -> DataFrame:
 def review_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bad review rows with their reason; good rows go to a clean table.
 
-    With out_dir, one pass writes both tables as partitions of one folder
-    (status=clean and status=quarantine) and the quarantine is read back.
+    With out_dir, good rows go unchanged to the table `clean` in that folder, and bad
+    ones with their reason to `quarantine`, which is read back.
     """
     raw = read_table(spark, data_dir, "book_reviews")
     tagged = tag_reviews(raw)
     if out_dir is None:
         return tagged.filter(F.col("reason").isNotNull()).select("user_id", "parent_asin", "rating", "reason")
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
-    quarantine = stored.filter(F.col("status") == "quarantine")
+    tagged.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(posixpath.join(out_dir, "clean"))
+    bad = tagged.filter(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+    quarantine = spark.read.schema(bad.schema).parquet(posixpath.join(out_dir, "quarantine"))
     return quarantine.select("user_id", "parent_asin", "rating", "reason")
 
 

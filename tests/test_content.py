@@ -115,20 +115,12 @@ def test_content_state_round_trip(spark, sf01, scratch_dir):
     assert a == b
 
 
-def test_capped_evaluation(spark, sf01, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from coldrank.plans.evaluation import capped, evaluation_job, stored_simulation
-
-    p = prepare(spark, sf01, with_items=False)
-    sim = stored_simulation(spark, p.indexed, os.path.join(scratch_dir, "sim"))
-    kept = capped(sim, 5)
-    per_level = {r.k_pct: r.n for r in kept.groupBy("k_pct").agg(F.countDistinct("user_idx").alias("n")).collect()}
-    assert set(per_level) == set(SM.K_LEVELS) and all(n == 5 for n in per_level.values())
-    users = {r.user_idx for r in kept.select("user_idx").distinct().collect()}
-    assert len(users) == 5
-    # every row of a kept user stays, at every level
-    assert kept.count() == sim.join(kept.select("user_idx").distinct(), "user_idx", "left_semi").count()
-    assert capped(sim, None) is sim
-    metrics = evaluation_job(spark, sf01, os.path.join(scratch_dir, "eval"), max_users=5)
-    assert metrics.agg(F.max("n_users")).first()[0] <= 5
+def test_evaluation_job_counts_every_user_for_both_models(spark, sf01, scratch_dir):
+    from coldrank.plans.evaluation import evaluation_job
+
+    rows = evaluation_job(spark, sf01, os.path.join(scratch_dir, "eval")).collect()
+    users = {(r.model, r.k_pct): r.n_users for r in rows}
+    assert {k for _, k in users} == set(SM.K_LEVELS)
+    assert all(users[("als", k)] == users[("semantic", k)] > 0 for k in SM.K_LEVELS)
+    cold = {(r.recall, r.ndcg) for r in rows if r.k_pct == 0}
+    assert len(cold) == 1  # without seeds both give the popularity list

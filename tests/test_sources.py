@@ -50,6 +50,11 @@ def test_review_sample(spark, folder):
     assert a.subtract(bigger).count() == 0
 
 
+def test_item_ids_with_a_line_end_are_bad(spark):
+    rows = spark.createDataFrame([("B000000001",), ("B000000001\n",), ("b000000001",), (None,)], "parent_asin string").selectExpr("5D AS rating", "parent_asin")
+    assert [r.reason for r in R.tag_reviews(rows).collect()] == [None] + ["bad_item_id"] * 3
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_review_validation(spark, folder, scratch_dir):
     d = os.path.join(data_root(), folder)
@@ -60,9 +65,9 @@ def test_review_validation(spark, folder, scratch_dir):
              FROM book_reviews"""
     bad = R.review_validation(spark, d, scratch_dir)
     assert_same_rows(bad, f"SELECT * FROM ({sql}) WHERE reason IS NOT NULL", duck(d))
-    stored = spark.read.parquet(scratch_dir)
-    assert stored.count() == duck(d).execute("SELECT count(*) FROM book_reviews").fetchall()[0][0]
-    assert stored.filter("status = 'clean'").filter(F.col("reason").isNotNull()).count() == 0
+    clean = spark.read.parquet(os.path.join(scratch_dir, "clean"))
+    assert clean.columns == read_table(spark, d, "book_reviews").columns
+    assert clean.count() + bad.count() == duck(d).execute("SELECT count(*) FROM book_reviews").fetchall()[0][0]
 
 
 def test_meta_extract_and_write_once(spark, sf01, scratch_dir):
