@@ -34,7 +34,7 @@ LONGEST = 4
 BACKOFF = math.log(0.4)
 SMOOTHING = 0.5
 # Scores of words the model doesn't know are remembered, for so many words at a time.
-MEMORY = 50_000
+MEMORY = 200_000
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
