@@ -37,6 +37,11 @@ from coldrank.session import checked_broadcast
 
 LENGTH = 50
 GRAM = 20
+# The most strings that share one trigger, and the bytes they cover.
+WIDTH = LENGTH - GRAM + 1
+PHRASE_BYTES = WIDTH + LENGTH - 1
+# Phrases that are taken apart at once.
+PHRASE_ROWS = 16_384
 # Text whose phrases meet in one task.
 PART_BYTES = 16 << 20
 
@@ -49,6 +54,7 @@ class Parse:
 
     def __init__(self, texts: pa.Array):
         data, self.offsets = text_bytes(texts)
+        self.data = data
         n = len(data)
         powers, inverse = _powers(_MULTIPLIER, n), _powers(pow(_MULTIPLIER, -1, 1 << 64), n)
         self.sums = np.zeros(n + 1, np.uint64)
@@ -67,9 +73,9 @@ class Parse:
         grams *= np.uint64(0xBF58476D1CE4E5B9)
         # the smallest hash of the grams from each position on, with its place in the low half: the first one wins ties
         least = (grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64)
-        width, reach = LENGTH - GRAM + 1, 1
-        while reach < width:
-            step = min(reach, width - reach)
+        reach = 1
+        while reach < WIDTH:
+            step = min(reach, WIDTH - reach)
             least = np.minimum(least[:-step], least[step:])
             reach += step
         place = (least[at] & _LOW).astype(np.int64)
@@ -82,6 +88,25 @@ class Parse:
     def hashes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[stop] - self.sums[start]) * self.inverse[start])
 
+    def phrase_bytes(self, chosen: np.ndarray) -> np.ndarray:
+        """The bytes of each chosen phrase, filled up with zeros to PHRASE_BYTES."""
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(self.data, (0, PHRASE_BYTES)), PHRASE_BYTES)
+        found = windows[self.first[chosen]]
+        found[np.arange(PHRASE_BYTES) >= (self.last - self.first)[chosen, None] + LENGTH] = 0
+        return found
+
+
+def _string_hashes(phrases: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each string of some phrases (rows of PHRASE_BYTES bytes), phrase by phrase; sizes counts their strings."""
+    powers, inverse = _powers(_MULTIPLIER, PHRASE_BYTES), _powers(pow(_MULTIPLIER, -1, 1 << 64), PHRASE_BYTES)
+    found = [np.zeros(0, np.uint64)]
+    for row in range(0, len(phrases), PHRASE_ROWS):
+        sums = np.zeros((len(phrases[row : row + PHRASE_ROWS]), PHRASE_BYTES + 1), np.uint64)
+        np.cumsum((phrases[row : row + PHRASE_ROWS].astype(np.uint64) + np.uint64(1)) * powers[:-1], axis=1, out=sums[:, 1:])
+        strings = _mixed((sums[:, LENGTH:] - sums[:, :WIDTH]) * inverse[:WIDTH])
+        found.append(strings[np.arange(WIDTH) < sizes[row : row + PHRASE_ROWS, None]])
+    return np.concatenate(found)
+
 
 def _names(trigger: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     """One 64-bit name for each phrase."""
@@ -228,23 +253,24 @@ def _strings(docs: DataFrame, phrases: DataFrame, parts: int) -> DataFrame:
             spans = np.column_stack([parsed.first[repeated], parsed.last[repeated] + LENGTH]) - parsed.offsets[text, None]
             spans, text = _merged(spans, text)
             rows = [(doc % parts, doc, key, data) for (doc, key), data in _by_owner(owners[text], spans)]
-            # the phrases that are taken apart into their strings
-            size = (parsed.last - parsed.first + 1)[shared]
-            start = np.repeat(parsed.first[shared] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            text = np.repeat(parsed.text[shared], size)
-            string = parsed.hashes(start, start + LENGTH)
-            values = np.column_stack([string, (start - parsed.offsets[text]).astype(np.uint64)]).view(np.uint16)[:, :6]
-            rows += [(i, None, None, block) for i, block in _packed(string % np.uint64(parts), text, owners, values)]
+            # the phrases to take apart travel as text, to where all phrases with their trigger go
+            text, start = parsed.text[shared], parsed.first[shared]
+            head = np.column_stack([start - parsed.offsets[text], parsed.last[shared] - start + 1]).view(np.uint16)
+            values = np.column_stack([head[:, [0, 1, 4]], parsed.phrase_bytes(shared).view(np.uint16)])
+            rows += [(i, None, None, block) for i, block in _packed(parsed.trigger[shared] % np.uint64(parts), text, owners, values)]
             yield from _table(rows, f"part int, {SPANS}").to_batches()
 
     def gather(table: pa.Table) -> pa.Table:
         packed = pc.is_null(table.column("doc_id"))
-        owners, values = _unpacked(table.filter(packed).column("data").to_pylist(), 2, 6)
-        string, start = np.append(values, np.zeros((len(values), 2), np.uint16), axis=1).view(np.uint64).T
+        owners, values = _unpacked(table.filter(packed).column("data").to_pylist(), 2, 3 + PHRASE_BYTES // 2)
+        sizes = values[:, 2].astype(np.int64)
+        string = _string_hashes(np.ascontiguousarray(values[:, 3:]).view(np.uint8), sizes)
+        first = values[:, 0] + (values[:, 1].astype(np.int64) << 16) - np.cumsum(sizes) + sizes
+        start, owners = np.repeat(first, sizes) + np.arange(len(string)), np.repeat(owners, sizes, axis=0)
         order = np.lexsort((owners[:, 0], string))
         doc, new = owners[order, 0], _changes(string[order])
         order = order[doc > doc[new][np.cumsum(new) - 1]]
-        start = start[order].astype(np.int64)
+        start = start[order]
         rows = [(*owner, data) for owner, data in _by_owner(owners[order], np.column_stack([start, start + LENGTH]))]
         passed = table.filter(pc.invert(packed)).select(["doc_id", "text_key", "data"])
         return pa.concat_tables([passed, _table(rows, SPANS)])
