@@ -13,6 +13,7 @@ import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from coldrank.config import SEED
 from coldrank.operators import activity, analysis, catalogue, simulate, split, sweep, vocab
@@ -24,15 +25,18 @@ from coldrank.operators.popularity import popularity_topk as _popularity_topk
 from coldrank.operators.evaluation import cold_start_metrics
 from coldrank.plans import analysis as analysis_plan
 from coldrank.plans import benchmark as bench_plan
+from coldrank.plans import comparison
 from coldrank.plans import content as content_plan
 from coldrank.plans import evaluation as eval_plan
 from coldrank.plans import factor as factor_plan
+from coldrank.plans import newcomers as new
 from coldrank.plans import preprocess as prep
 from coldrank.plans import twotower as tt
 from coldrank.session import reliable_checkpoint, shared_path
 from coldrank.sources import reviews as review_src
 from coldrank.sources.store import materialize, write_csv
-from coldrank.sources.tables import read_table
+from coldrank.sources.tables import read_table, table_path
+from coldrank.streaming import deliveries
 
 
 def work_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -109,6 +113,13 @@ def review_validation(spark, d):
     return review_src.review_validation(spark, d, work_dir(spark, d, "review_validation"))
 
 
+def streaming_review_validation(spark, d):
+    read_table(spark, d, "review_deliveries")  # checks the schema
+    out = work_dir(spark, d, "deliveries")
+    deliveries.validate_deliveries(spark, table_path(d, "review_deliveries") + "*", out).awaitTermination()
+    return deliveries.validated_deliveries(spark, out)
+
+
 # --- activity profile -------------------------------------------------------
 
 def user_activity(spark, d):
@@ -400,6 +411,55 @@ def twotower_cold_eval(spark, d):
     return tt.twotower_cold_eval(sim, lists)
 
 
+# --- people and books outside the benchmark --------------------------------------
+
+def _newcomers(spark, d, p):
+    return new.newcomers(deliveries.good_deliveries(read_table(spark, d, "review_deliveries")), p.item_ids)
+
+
+def seed_recommendations(spark, d):
+    p = _prepared(spark, d)
+    people, pop = _newcomers(spark, d, p), reliable_checkpoint(_item_popularity(p.train, p.item_ids))
+    lists = new.factor_lists(people, _factors(spark, d, p), pop).withColumn("model", F.lit("als")).unionByName(
+        new.text_lists(people, _vectors(spark, d, p), pop).withColumn("model", F.lit("semantic")))
+    return lists.select("user_id", "model", "rank", "parent_asin", "score")
+
+
+def twotower_seed_recommendations(spark, d):
+    p, factors, vectors, model = _twotower(spark, d)
+    reprs = tt.twotower_item_repr(model, factors, vectors)
+    return new.tower_lists(_newcomers(spark, d, p), model, factors, reprs, _item_popularity(p.train, p.item_ids))
+
+
+def new_book_topk(spark, d):
+    p = _prepared(spark, d)
+    profiles = reliable_checkpoint(prof.user_mean_profile(p.train, _vectors(spark, d, p)).join(p.users, "user_idx"))
+    lists = content_plan.new_book_topk(profiles, read_table(spark, d, "text_vectors"), _reviews(spark, d))
+    return lists.select("user_id", "rank", "parent_asin", "score")
+
+
+def item_text_encode(spark, d):
+    p = _prepared(spark, d, with_items=True)
+    return materialize(prof.item_text_vectors(p.items, p.item_ids), work_dir(spark, d, "item_text_encode"))
+
+
+# --- whole benchmarks -------------------------------------------------------------
+
+def paired_model_comparison(spark, d):
+    p, factors, vectors, model = _twotower(spark, d)
+    sim, pop = _sim(p), reliable_checkpoint(_item_popularity(p.train, p.item_ids))
+    state = content_plan.build_state(p.train, p.item_ids, read_table(spark, d, "text_vectors"))
+    return comparison.paired_comparison({
+        "als": factor_plan.als_cold_topk(sim, factors, pop),
+        "semantic": content_plan.content_cold_topk(sim, state),
+        "dropoutnet": tt.twotower_cold_topk(sim, model, factors, tt.twotower_item_repr(model, factors, vectors), pop),
+    }, sim)
+
+
+def holdout_benchmark(spark, d):
+    return comparison.holdout_benchmark(spark, d, work_dir(spark, d, "holdout_benchmark"))
+
+
 def cold_start_benchmark(spark, d):
     return bench_plan.cold_start_benchmark(spark, d, work_dir(spark, d, "benchmark"))
 

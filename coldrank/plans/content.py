@@ -19,10 +19,13 @@ from coldrank.config import TOP_K
 from coldrank.operators.evaluation import cold_start_metrics, ranking_metrics
 from coldrank.operators.popularity import item_popularity, recommend_popular
 from coldrank.operators.profiles import item_vector_table, user_mean_profile, weighted_seed_profile
+from coldrank.operators.joins import salted_join
+from coldrank.operators.ranking import dense_index
 from coldrank.operators.scoring import top_k_scores
 from coldrank.operators.popularity import COLD_METRICS_TAIL, POPULARITY_ORDER_CTES
 from coldrank.operators.simulate import COLD_START_CTES, relevant_truth, seeds, user_levels
 from coldrank.operators.vocab import PREPARED_CTES
+from coldrank.session import reliable_checkpoint
 from coldrank.sources.store import exists, load, materialize
 from coldrank.sources.tables import read_table
 
@@ -118,6 +121,19 @@ def content_known_user_topk(train: DataFrame, state: ContentState, k: int = TOP_
     )
 
 
+def new_book_topk(profiles: DataFrame, text_vectors: DataFrame, reviews: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(user_id, user_idx, rank, parent_asin, score): books nobody has reviewed, closest to each user's profile.
+
+    profiles: (user_id, user_idx, profile); reviews: every review there is (parent_asin).
+    """
+    unseen = text_vectors.select("parent_asin", "embedding").join(reviews.select("parent_asin").distinct(), "parent_asin", "left_anti")
+    books = reliable_checkpoint(dense_index(unseen, ["parent_asin"], "item_idx"))
+    lists = top_k_scores(profiles, books, keys=["user_idx"], k=k, mode="cosine", query_vec="profile", item_vec="embedding")
+    # a new book may be on most lists
+    named = salted_join(lists, books.select(F.col("item_idx").cast("int"), "parent_asin"), ["item_idx"])
+    return named.join(profiles.select("user_id", "user_idx"), "user_idx").select("user_id", "user_idx", "rank", "parent_asin", "score")
+
+
 def content_holdout_eval(test: DataFrame, lists: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row: precision, recall and hit rate at k over users with test rows and a list."""
     truth = test.select("user_idx", "item_idx").distinct()

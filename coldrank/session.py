@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Groups (users) with more rows than this are ranked in hash buckets (see operators.ranking).
 HOT_GROUP_ROWS_KEY = "coldrank.hotGroupRows"
@@ -22,6 +23,9 @@ BUCKET_ROWS_DEFAULT = 250_000
 # Largest row count of a derived table that may be broadcast.
 BROADCAST_ROWS_KEY = "coldrank.broadcastMaxRows"
 BROADCAST_ROWS_DEFAULT = 2_000_000
+# Largest size in bytes of the values of such a table.
+BROADCAST_BYTES_KEY = "coldrank.broadcastMaxBytes"
+BROADCAST_BYTES_DEFAULT = 256 << 20
 
 # Scoring blocks: rows of queries and items per block pair.
 QUERY_BLOCK_KEY = "coldrank.queryBlockRows"
@@ -59,18 +63,37 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes; nulls take none."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((value_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(0).cast("long"))
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType)):
+            total = F.aggregate(value, F.lit(0).cast("long"), lambda acc, x: acc + value_bytes(x, kind.elementType))
+            return F.coalesce(total, F.lit(0).cast("long"))
+        return F.greatest(F.size(value), F.lit(0)).cast("long") * 8
+    return F.lit(8).cast("long")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether df is small enough to send to every executor, by rows and by bytes."""
+    spark = df.sparkSession
+    limit = max_rows if max_rows is not None else conf_int(spark, BROADCAST_ROWS_KEY, BROADCAST_ROWS_DEFAULT)
+    size = sum((value_bytes(F.col(f.name), f.dataType) for f in df.schema.fields), F.lit(0).cast("long"))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return rows <= limit and total <= conf_int(spark, BROADCAST_BYTES_KEY, BROADCAST_BYTES_DEFAULT)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Broadcast hint for df when its row count is at most max_rows.
+    """Broadcast hint for df when it is small enough.
 
-    The table is persisted so that the count and the join read it once. The
-    count is an action on a small derived table; beyond the limit the join
+    The table is persisted so that the size check and the join read it once. Beyond the limits the join
     is left to the planner (shuffle join, with AQE splitting skewed partitions).
     """
-    spark = df.sparkSession
-    limit = max_rows if max_rows is not None else conf_int(spark, BROADCAST_ROWS_KEY, BROADCAST_ROWS_DEFAULT)
     df = df.persist()
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 _SHIPPED_APPS: set[str] = set()

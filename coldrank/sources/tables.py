@@ -57,6 +57,14 @@ ITEM_FACTOR_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.FloatType())),
 ])
 
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("parent_asin", T.StringType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
 METRICS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("dataset", T.StringType()),
@@ -84,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "text_vectors": TEXT_VECTOR_SCHEMA,
     "item_factors": ITEM_FACTOR_SCHEMA,
     "eval_runs": METRICS_SCHEMA,
+    "review_deliveries": DELIVERY_SCHEMA,
 }
 
 
