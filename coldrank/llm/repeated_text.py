@@ -269,9 +269,13 @@ def _strings(docs: DataFrame, phrases: DataFrame, parts: int) -> DataFrame:
         start, owners = np.repeat(first, sizes) + np.arange(len(string)), np.repeat(owners, sizes, axis=0)
         order = np.lexsort((owners[:, 0], string))
         doc, new = owners[order, 0], _changes(string[order])
-        order = order[doc > doc[new][np.cumsum(new) - 1]]
-        start = start[order]
-        rows = [(*owner, data) for owner, data in _by_owner(owners[order], np.column_stack([start, start + LENGTH]))]
+        found = np.sort(order[doc > doc[new][np.cumsum(new) - 1]])
+        # neighbouring strings of a phrase make one span
+        phrase = np.repeat(np.arange(len(sizes)), sizes)[found]
+        begins = np.flatnonzero(_changes(found - np.arange(len(found)), phrase)) if len(found) else found
+        last = found[np.append(begins[1:], len(found)) - 1] if len(found) else found
+        spans = np.column_stack([start[found[begins]], start[last] + LENGTH])
+        rows = [(*owner, data) for owner, data in _by_owner(owners[found[begins]], spans)]
         passed = table.filter(pc.invert(packed)).select(["doc_id", "text_key", "data"])
         return pa.concat_tables([passed, _table(rows, SPANS)])
 
