@@ -2,9 +2,9 @@
 
 Each text starts a worklist. Every layer on it is scanned with the patterns and
 searched for encodings; what they decode to is a new layer, until none is left.
-A layer that was seen before is not taken again, so texts that decode to
-themselves end. Secrets found in a layer are mapped back to the characters of
-the text that encode them.
+A layer that was seen before at the same place of the text is not taken again, so
+texts that decode to themselves end. Secrets found in a layer are mapped back to
+the characters of the text that encode them.
 
 A document is handled in one task from its own row alone: nothing is shuffled.
 Null texts are empty. Extra columns of the input pass through redact() unchanged.
@@ -184,7 +184,7 @@ def _unpacked(layer: _Layer) -> Iterator[_Layer]:
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
     """The secrets of a text and of every layer decoded from it, as spans of the text."""
     found = set(base_spans(text) if base is None else base)
-    todo, seen = [_Layer(text, None, [], None)], {text}
+    todo, seen = [_Layer(text, None, [], None)], {(text, (0, len(text)))}
     while todo:
         layer = todo.pop()
         if layer.parent is not None:
@@ -197,8 +197,11 @@ def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
         if "\\u" in layer.text:
             new.append(_unescaped(layer, UNICODE, False))
         for x in new:
-            if x is not None and x.text not in seen:
-                seen.add(x.text)
+            if x is None:
+                continue
+            key = (x.text, x.origin(0, len(x.text)))  # the same secret can be encoded at several places
+            if key not in seen:
+                seen.add(key)
                 todo.append(x)
     return sorted(found)
 
