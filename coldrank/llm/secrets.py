@@ -163,7 +163,7 @@ def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes
 
 
 def _unpacked(layer: _Layer) -> Iterator[_Layer]:
-    """What the base64 runs of a layer hold, when that is text."""
+    """What the base64 runs of a layer hold. Bytes that are no text are replaced, so they hide nothing beside them."""
     for m in BASE64.finditer(layer.text):
         run = m[0].rstrip("=")
         if len(run) % 4 == 1:
@@ -173,12 +173,8 @@ def _unpacked(layer: _Layer) -> Iterator[_Layer]:
         except binascii.Error:
             continue
         for block in _blocks(data):
-            try:
-                text = block.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
-            if text and (text.isprintable() or text.translate({9: 32, 10: 32, 13: 32}).isprintable()):
-                yield _Layer(text, layer, [], m.span())
+            if block:
+                yield _Layer(block.decode("utf-8", "replace"), layer, [], m.span())
 
 
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
