@@ -41,6 +41,8 @@ URL_SAFE = str.maketrans("-_", "+/")
 
 # Compressed layers are unpacked and scanned in blocks of about this many bytes.
 BLOCK_BYTES = 16 << 20
+# Compressed bytes that are unpacked at once.
+STEP_BYTES = 16 << 10
 
 Span = tuple[int, int, int]  # start, place in KINDS, end
 
@@ -129,37 +131,65 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, byte_wise: bool) -> _Layer |
     return _Layer("".join(out), layer, pieces, None)
 
 
+def _looks_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) >= 7 and int.from_bytes(data[:2], "big") % 31 == 0)
+
+
+def _members(data: bytes) -> Iterator[tuple[bytes, bytes]]:
+    """What the gzip or zlib members at the start of data hold, in parts, each with b"".
+
+    The last pair has the data from the first member on that is broken, cut off or only looks like one.
+    """
+    at = 0
+    while _looks_packed(data[at : at + 7]):
+        engine, start = zlib.decompressobj(wbits=47), at
+        while not engine.eof:
+            step, before = data[at : at + STEP_BYTES], engine.copy()
+            try:
+                part = engine.decompress(step, BLOCK_BYTES)
+            except zlib.error:
+                # byte by byte, to have all that comes before the fault
+                for i in range(len(step)):
+                    try:
+                        yield before.decompress(step[i : i + 1]), b""
+                    except zlib.error:
+                        break
+                yield b"", data[start:]
+                return
+            if not part and not step and not engine.eof:
+                yield b"", data[start:]
+                return
+            at += len(step) - len(engine.unused_data or engine.unconsumed_tail)
+            yield part, b""
+    yield b"", data[at:]
+
+
 def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
     """data, or what it holds if it is gzip or zlib data, however often that is nested (but for data that hold themselves).
 
     Secrets and encodings never cross a line end, so large layers come in blocks of whole lines. Broken data
-    gives what could be unpacked before the fault.
+    give what could be unpacked before the fault, and themselves, as text can begin like compressed data.
     """
-    if data[:2] != b"\x1f\x8b" and (data[:1] != b"\x78" or len(data) < 7 or int.from_bytes(data[:2], "big") % 31):
+    if not _looks_packed(data):
         yield data
         return
-    engine, rest, kept = zlib.decompressobj(wbits=47), data, b""
-    first = True
-    while not engine.eof:
-        try:
-            part = engine.decompress(rest, BLOCK_BYTES)
-        except zlib.error:
-            break
-        rest = engine.unconsumed_tail
-        if not part and not rest:
-            break
+    kept, rest, first = bytearray(), b"", True
+    for part, rest in _members(data):
         kept += part
-        if first and kept[:1] in (b"\x1f", b"\x78"):  # compressed again, perhaps: that needs all of it
+        if len(kept) < BLOCK_BYTES or (first and kept[:1] in (b"\x1f", b"\x78")):  # compressed again, perhaps: that needs all of it
             continue
-        first = False
         cut = kept.rfind(b"\n") + 1
         if cut:
-            yield kept[:cut]
-            kept = kept[cut:]
-    if first and kept and kept not in seen:
-        yield from _blocks(kept, seen | {data})
-    elif kept and not first:
-        yield kept
+            first = False
+            yield bytes(kept[:cut])
+            del kept[:cut]
+    last = bytes(kept)
+    if not first:
+        yield last
+    elif last and last not in seen:
+        yield from _blocks(last, seen | {data})
+    if rest:
+        yield rest
 
 
 def _unpacked(layer: _Layer) -> Iterator[_Layer]:
