@@ -36,7 +36,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE = re.compile(r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})")
 # The shortest secret, an assignment of 12 characters, has 16 in base64.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Encoders wrap long runs: more lines may follow, the last of any length. A line of dashes ends a PEM block.
+LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}+")
+BASE64 = re.compile(
+    r"[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+(?!--)[A-Za-z0-9+/_-]{16,}+)*+(?:\r?\n[\x20\t]*+(?!--)[A-Za-z0-9+/_-]{1,15}+)?+={0,2}+"
+)
+# What a wrapped run has before a line end, unless the run ends there.
+FULL_LINE = re.compile(rb"[A-Za-z0-9+/_-]{16}\r?\Z")
 URL_SAFE = str.maketrans("-_", "+/")
 
 # Compressed layers are unpacked and scanned in blocks of about this many bytes.
@@ -164,25 +170,36 @@ def _members(data: bytes) -> Iterator[tuple[bytes, bytes]]:
     yield b"", data[at:]
 
 
+def _last_line_end(data: bytearray, start: int) -> int:
+    """Where the last line after start ends that no wrapped base64 run goes on from, or 0."""
+    end = len(data)
+    while (end := data.rfind(b"\n", start, end)) >= 0:
+        if not FULL_LINE.search(data[max(end - 17, 0) : end]):
+            return end + 1
+    return 0
+
+
 def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
     """data, or what it holds if it is gzip or zlib data, however often that is nested (but for data that hold themselves).
 
-    Secrets and encodings never cross a line end, so large layers come in blocks of whole lines. Broken data
+    Secrets never cross a line end, and of encodings only wrapped base64 does, so large layers come in blocks of
+    whole lines that end outside such runs. Broken data
     give what could be unpacked before the fault, and themselves, as text can begin like compressed data.
     """
     if not _looks_packed(data):
         yield data
         return
-    kept, rest, first = bytearray(), b"", True
+    kept, rest, first, tried = bytearray(), b"", True, 0
     for part, rest in _members(data):
         kept += part
         if len(kept) < BLOCK_BYTES or (first and kept[:1] in (b"\x1f", b"\x78")):  # compressed again, perhaps: that needs all of it
             continue
-        cut = kept.rfind(b"\n") + 1
+        cut = _last_line_end(kept, tried)
         if cut:
             first = False
             yield bytes(kept[:cut])
             del kept[:cut]
+        tried = len(kept)
     last = bytes(kept)
     if not first:
         yield last
@@ -192,10 +209,36 @@ def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes
         yield rest
 
 
+def _runs(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    """The base64 runs of a text and their spans: those of single lines, and those wrapped at one width."""
+    for m in BASE64.finditer(text):
+        if "\n" not in m[0]:
+            yield m[0], m.span()
+            continue
+        lines = list(LINE.finditer(text, *m.span()))
+        widths = [x.end() - x.start() for x in lines]
+        for line in lines:
+            if len(line[0].rstrip("=")) >= 16:
+                yield line[0], line.span()
+        first = 0
+        while first < len(lines) - 1:
+            stop = first + 1
+            while stop < len(lines) and widths[stop] == widths[first]:
+                stop += 1
+            full = stop
+            if stop < len(lines) and widths[stop] < widths[first]:
+                # a word of the text that follows seldom fills the last group of four
+                word = text[lines[stop].end() : lines[stop].end() + 1] in (" ", "\t") and sum(widths[first : stop + 1]) % 4
+                stop += not word
+            if stop - first > 1:
+                yield "".join(x[0] for x in lines[first:stop]), (lines[first].start(), lines[stop - 1].end())
+            first = full  # a shorter line may also begin the next run
+
+
 def _unpacked(layer: _Layer) -> Iterator[_Layer]:
     """What the base64 runs of a layer hold. Bytes that are no text are replaced, so they hide nothing beside them."""
-    for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
+    for run, span in _runs(layer.text):
+        run = run.rstrip("=")
         if len(run) % 4 == 1:
             run = run[:-1]
         try:
@@ -204,7 +247,7 @@ def _unpacked(layer: _Layer) -> Iterator[_Layer]:
             continue
         for block in _blocks(data):
             if block:
-                yield _Layer(block.decode("utf-8", "replace"), layer, [], m.span())
+                yield _Layer(block.decode("utf-8", "replace"), layer, [], span)
 
 
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
