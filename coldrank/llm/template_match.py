@@ -5,13 +5,15 @@ typed placeholders. Windows of five template tokens are joined by their hash.
 For the pairs of a document and an item that share windows, the values behind
 the placeholders are compared: a question asked again with other values replaces
 each value by the same new one throughout, text that only happens to have the
-same form does not.
+same form does not. A document can hold a question several times, each with other
+values, so every occurrence is judged by itself; windows that lie further apart are
+also judged together, as an occurrence may be interrupted.
 
 Windows with fewer than three literal words say too little and are left out. An
 item that has no others is searched for by its plain words.
 
 An item counts as contained when at least `min_share` of its windows occur in the
-document with consistent values. Items with fewer than five words are one
+document with consistent values in one occurrence. Items with fewer than five words are one
 window of their own length. Null and empty texts match nothing.
 
 The windows of documents are hashed and compared where they are read; only
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from coldrank.llm.common import let, read_table
 from coldrank.session import checked_broadcast, reliable_checkpoint
@@ -134,35 +137,50 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
         return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, share double, consistent double")
     hits = reliable_checkpoint(hits)
 
-    sizes = items.groupBy("item_id").agg(F.sum(F.size("telling")).alias("n_windows"))
-    found = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("n_found"))
-    likely = found.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows")).filter(
-        F.col("share") >= min_share
-    )
-    likely = reliable_checkpoint(likely.select("doc_id", "item_id", F.least("share", F.lit(1.0)).alias("share")))
+    sizes = items.groupBy("item_id").agg(F.sum(F.size("telling")).alias("n_windows"), F.max(F.size("_tokens")).alias("n_tokens"))
+    share = F.least(F.count_distinct("item_at") / F.first("n_windows"), F.lit(1.0)).alias("share")
+    likely = hits.join(sizes, "item_id").groupBy("doc_id", "item_id").agg(share, F.first("n_tokens").alias("n_tokens"), F.first("n_windows").alias("n_windows"))
+    likely = reliable_checkpoint(likely.filter(F.col("share") >= min_share).drop("share"))
+    near = _occurrences(hits.join(likely, ["doc_id", "item_id"]))
+    pair = ["doc_id", "item_id", "occurrence"]
+    shares = near.groupBy(*pair).agg(share).filter(F.col("share") >= min_share)
+    near = reliable_checkpoint(near.join(shares, pair).select(*pair, "share", "doc_at", "item_at", "width"))
 
-    # the values behind the placeholders, for the likely pairs alone
-    near = hits.join(likely.select("doc_id", "item_id"), ["doc_id", "item_id"])
+    # the values behind the placeholders, for the likely occurrences alone
     concerned = checked_broadcast(likely.select("doc_id").distinct())
     doc_words = docs.join(concerned, "doc_id", "left_semi").select("doc_id", _tokens(F.col("text")).alias("_doc"))
     at = F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("i")
-    aligned = near.select("doc_id", "item_id", "doc_at", "item_at", at).select(
-        "doc_id", "item_id", (F.col("doc_at") + F.col("i")).alias("d"), (F.col("item_at") + F.col("i")).alias("t")
+    aligned = near.select(*pair, "doc_at", "item_at", at).select(
+        *pair, (F.col("doc_at") + F.col("i")).alias("d"), (F.col("item_at") + F.col("i")).alias("t")
     ).distinct()
     of_doc = doc_words.select("doc_id", F.posexplode("_doc").alias("d", "doc_value"))
     of_item = items.select("item_id", F.posexplode("_tokens").alias("t", "item_value")).filter(
         _is_typed(F.col("item_value"))
     )
     values = aligned.join(of_item, ["item_id", "t"]).join(of_doc, ["doc_id", "d"])
-    counts = values.groupBy("doc_id", "item_id", "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
-    kept = counts.groupBy("doc_id", "item_id", "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
-    agreed = kept.groupBy("doc_id", "item_id").agg((F.sum("same") / F.sum("n")).alias("consistent"))
-    return (
-        likely.join(agreed, ["doc_id", "item_id"], "left")
-        .withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
-        .filter(F.col("consistent") >= MIN_CONSISTENT)
-        .select("doc_id", "item_id", "share", "consistent")
-    )
+    counts = values.groupBy(*pair, "item_value", "doc_value").agg(F.count(F.lit(1)).alias("n"))
+    kept = counts.groupBy(*pair, "item_value").agg(F.max("n").alias("same"), F.sum("n").alias("n"))
+    agreed = kept.groupBy(*pair).agg((F.sum("same") / F.sum("n")).alias("consistent"))
+    judged = near.select(*pair, "share").distinct().join(agreed, pair, "left")
+    judged = judged.withColumn("consistent", F.coalesce("consistent", F.lit(1.0))).filter(F.col("consistent") >= MIN_CONSISTENT)
+    best = judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent")).alias("best"))
+    return best.select("doc_id", "item_id", "best.share", "best.consistent")
+
+
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """hits once for each occurrence they may belong to.
+
+    These are the windows in line with each other, those together with their neighbours (words were put in or left
+    out), and all of the document.
+    """
+    hits = hits.withColumn("_line", F.col("doc_at") - F.col("item_at"))
+    lines = Window.partitionBy("doc_id", "item_id").orderBy("_line")
+    apart = F.col("_line") - F.lag("_line").over(lines) > F.greatest(F.col("n_tokens") / 4, F.lit(1))
+    hits = hits.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("long"))
+    hits = hits.withColumn("_near", F.sum("_apart").over(lines))
+    kinds = [("line", F.col("_line")), ("near", F.col("_near")), ("all", F.lit(0))]
+    names = F.array(*(F.concat(F.lit(f"{kind} "), value.cast("string")) for kind, value in kinds))
+    return hits.withColumn("occurrence", F.explode(names)).drop("_line", "_apart", "_near")
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
