@@ -9,8 +9,9 @@ same form does not. A document can hold a question several times, each with othe
 values, so every occurrence is judged by itself; windows that lie further apart are
 also judged together, as an occurrence may be interrupted.
 
-Windows with fewer than three literal words say too little and are left out. An
-item that has no others is searched for by its plain words.
+Windows with fewer than three literal words say too little and are left out.
+Every item is also searched for by its plain words in any letter case, as a copy in
+capitals or without them has another template. Either search is enough.
 
 An item counts as contained when at least `min_share` of its windows occur in the
 document with consistent values in one occurrence. Items with fewer than five words are one
@@ -89,28 +90,32 @@ def _tokens(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), GAP), lambda w: w != "")
 
 
-def _windows(table: DataFrame, key: str, width: int, typed: bool, at: str) -> DataFrame:
-    """(key, position, hash) of every window of a table's texts."""
+def _windows(table: DataFrame, key: str, width: int, forms: list[bool]) -> DataFrame:
+    """(key, _each, _at, hash) of every window of a table's texts, in each form (typed or not) after the other.
+
+    _each is the number of windows in one form, so the texts are read and cut into words once for all.
+    """
     hashed = table.select(key, _tokens(F.col("text")).alias("_tokens"))
-    hashed = hashed.select(key, _window_hashes(F.col("_tokens"), width, typed).alias("_hashes"))
+    hashes = F.concat(*(_window_hashes(F.col("_tokens"), width, typed) for typed in forms))
+    hashed = hashed.select(key, (F.size("_tokens") - (width - 1)).alias("_each"), hashes.alias("_hashes"))
     # the outer form: for the plain one, Spark adds a filter on the array's size, which hashes every text twice
-    return hashed.select(key, F.posexplode_outer("_hashes").alias(at, "hash"))
+    return hashed.select(key, "_each", F.posexplode_outer("_hashes").alias("_at", "hash"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """items with their tokens, window width, and the positions of windows that say enough with placeholders."""
+    """items with their tokens, once for each form: window width, and the positions of windows that say enough."""
     staged = items.withColumn("_tokens", _tokens(F.col("text"))).filter(F.size("_tokens") > 0)
     staged = staged.withColumn("width", F.least(F.size("_tokens"), F.lit(WINDOW)))
-    literal = F.transform("_tokens", lambda w: (~_is_typed(w)).cast("int"))
     starts = F.sequence(F.lit(0), F.size("_tokens") - F.col("width"))
+    plain = staged.withColumn("telling", starts).withColumn("typed", F.lit(False))
+    literal = F.transform("_tokens", lambda w: (~_is_typed(w)).cast("int"))
     telling = F.filter(
         starts,
         lambda i: F.aggregate(F.slice("_literal", i + 1, F.col("width")), F.lit(0), lambda n, x: n + x)
         >= F.least(F.lit(LEAST_LITERALS), F.col("width")),
     )
-    staged = staged.withColumn("_literal", literal).withColumn("telling", telling).drop("_literal")
-    typed = F.size("telling") > 0
-    return staged.withColumn("typed", typed).withColumn("telling", F.when(typed, F.col("telling")).otherwise(starts))
+    typed = staged.withColumn("_literal", literal).withColumn("telling", telling).drop("_literal")
+    return plain.unionByName(typed.filter(F.size("telling") > 0).withColumn("typed", F.lit(True)))
 
 
 def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc_id: str = "doc_id",
@@ -124,24 +129,34 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
     items = reliable_checkpoint(_item_windows(items))
     hits = None
     # widths are at most WINDOW, so these are a few passes at most, and one for ordinary benchmarks
+    passes: dict[int, list[bool]] = {}
     for width, typed in sorted(tuple(r) for r in items.select("width", "typed").distinct().collect()):
-        own = items.filter((F.col("width") == width) & (F.col("typed") == typed))
-        wanted = _windows(own, "item_id", width, typed, "item_at").join(
-            own.select("item_id", F.explode("telling").alias("item_at")), ["item_id", "item_at"]
-        )
-        found = _windows(docs, "doc_id", width, typed, "doc_at").join(checked_broadcast(wanted), "hash").select(
-            "doc_id", "item_id", "doc_at", "item_at", F.lit(width).alias("width")
+        passes.setdefault(width, []).append(typed)
+    for width, forms in passes.items():
+        wanted = None
+        for typed in forms:
+            own = items.filter((F.col("width") == width) & (F.col("typed") == typed))
+            telling = own.select("item_id", F.explode("telling").alias("_at")).distinct()
+            part = _windows(own, "item_id", width, [typed]).join(telling, ["item_id", "_at"])
+            part = part.select("item_id", F.col("_at").alias("item_at"), "hash", F.lit(typed).alias("typed"))
+            wanted = part if wanted is None else wanted.union(part)
+        second = F.col("_at") >= F.col("_each")
+        found = _windows(docs, "doc_id", width, forms).join(checked_broadcast(wanted), "hash")
+        found = found.filter(F.col("typed") == F.when(second, F.lit(forms[-1])).otherwise(F.lit(forms[0]))).select(
+            "doc_id", "item_id", "typed", (F.col("_at") % F.col("_each")).alias("doc_at"), "item_at", F.lit(width).alias("width")
         )
         hits = found if hits is None else hits.union(found)
     if hits is None:
         return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, share double, consistent double")
     hits = reliable_checkpoint(hits)
 
-    sizes = items.groupBy("item_id").agg(F.sum(F.size("telling")).alias("n_windows"), F.max(F.size("_tokens")).alias("n_tokens"))
+    sizes = items.groupBy("item_id", "typed").agg(F.sum(F.size("telling")).alias("n_windows"), F.max(F.size("_tokens")).alias("n_tokens"))
     share = F.least(F.count_distinct("item_at") / F.first("n_windows"), F.lit(1.0)).alias("share")
-    likely = hits.join(sizes, "item_id").groupBy("doc_id", "item_id").agg(share, F.first("n_tokens").alias("n_tokens"), F.first("n_windows").alias("n_windows"))
-    likely = reliable_checkpoint(likely.filter(F.col("share") >= min_share).drop("share"))
-    near = _occurrences(hits.join(likely, ["doc_id", "item_id"]))
+    likely = hits.join(sizes, ["item_id", "typed"]).groupBy("doc_id", "item_id", "typed").agg(share, F.first("n_tokens").alias("n_tokens"), F.first("n_windows").alias("n_windows"))
+    likely = reliable_checkpoint(likely.filter(F.col("share") >= min_share))
+    copies = likely.filter("NOT typed").select("doc_id", "item_id", "share", F.lit(1.0).alias("consistent"))
+    likely = likely.filter("typed").drop("share")
+    near = _occurrences(hits.join(likely, ["doc_id", "item_id", "typed"]))
     pair = ["doc_id", "item_id", "occurrence"]
     shares = near.groupBy(*pair).agg(share).filter(F.col("share") >= min_share)
     near = reliable_checkpoint(near.join(shares, pair).select(*pair, "share", "doc_at", "item_at", "width"))
@@ -154,7 +169,7 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
         *pair, (F.col("doc_at") + F.col("i")).alias("d"), (F.col("item_at") + F.col("i")).alias("t")
     ).distinct()
     of_doc = doc_words.select("doc_id", F.posexplode("_doc").alias("d", "doc_value"))
-    of_item = items.select("item_id", F.posexplode("_tokens").alias("t", "item_value")).filter(
+    of_item = items.filter("typed").select("item_id", F.posexplode("_tokens").alias("t", "item_value")).filter(
         _is_typed(F.col("item_value"))
     )
     values = aligned.join(of_item, ["item_id", "t"]).join(of_doc, ["doc_id", "d"])
@@ -163,7 +178,8 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
     agreed = kept.groupBy(*pair).agg((F.sum("same") / F.sum("n")).alias("consistent"))
     judged = near.select(*pair, "share").distinct().join(agreed, pair, "left")
     judged = judged.withColumn("consistent", F.coalesce("consistent", F.lit(1.0))).filter(F.col("consistent") >= MIN_CONSISTENT)
-    best = judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent")).alias("best"))
+    found = judged.select("doc_id", "item_id", "share", "consistent").union(copies)
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent")).alias("best"))
     return best.select("doc_id", "item_id", "best.share", "best.consistent")
 
 
