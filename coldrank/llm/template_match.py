@@ -9,7 +9,9 @@ same form does not. A document can hold a question several times, each with othe
 values, so every occurrence is judged by itself; windows that lie further apart are
 also judged together, as an occurrence may be interrupted.
 
-Windows with fewer than three literal words say too little and are left out.
+Windows with fewer than three literal words say too little and are left out. An
+item that has no others gets wider ones that hold three, or, with a number and two
+literal words in all, is one window. What has still fewer would match any text.
 Every item is also searched for by its plain words in any letter case, as a copy in
 capitals or without them has another template. Either search is enough.
 
@@ -43,6 +45,8 @@ UNITS = (
     "ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
     "months year years dollar dollars cent cents euro euros percent degrees"
 ).split()
+# Capitalised because they begin a question, not as names.
+ASKING = "What Who Whom Whose Which When Where Why How Is Are Was Were Do Does Did Can Could Will Would Should Has Have If".split()
 # Tokens end at white space and at the punctuation that questions are re-typed with.
 GAP = r"[\x20\x09-\x0D.,;:!?\"'()$€£+]+"
 
@@ -55,14 +59,14 @@ def _typed(word: Column, literal: Column) -> Column:
             first >= ord("a"),
             F.when((first >= 128) & word.rlike(r"^\p{Lu}"), F.lit(NAME)).when(word.isin(UNITS), F.lit(UNIT)).otherwise(literal),
         )
-        .when(first >= ord("A"), F.lit(NAME))
+        .when(first >= ord("A"), F.when(word.isin(ASKING), F.lower(literal)).otherwise(F.lit(NAME)))
         .when((first >= ord("0")) & (first <= ord("9")), F.lit(NUMBER))
         .otherwise(literal)
     )
 
 
 def _is_typed(word: Column) -> Column:
-    return _typed(word, F.lit(None)).isNotNull()
+    return _typed(word, F.lit(None).cast("string")).isNotNull()
 
 
 def _window_hashes(tokens: Column, width: int, typed: bool) -> Column:
@@ -108,13 +112,21 @@ def _item_windows(items: DataFrame) -> DataFrame:
     staged = staged.withColumn("width", F.least(F.size("_tokens"), F.lit(WINDOW)))
     starts = F.sequence(F.lit(0), F.size("_tokens") - F.col("width"))
     plain = staged.withColumn("telling", starts).withColumn("typed", F.lit(False))
-    literal = F.transform("_tokens", lambda w: (~_is_typed(w)).cast("int"))
+    # positions of literal words, and the narrowest window that holds enough of them
+    n_tokens = F.size("_tokens")
+    literal = F.filter(F.sequence(F.lit(0), n_tokens - 1), lambda i: ~_is_typed(F.get("_tokens", i)))
+    staged = staged.withColumn("_literal", literal)
+    spans = F.zip_with("_literal", F.slice("_literal", LEAST_LITERALS, n_tokens), lambda a, b: b - a + 1)
+    numbered = F.exists("_tokens", lambda w: _typed(w, F.lit("")) == NUMBER)
+    whole = (F.size("_literal") == n_tokens) | ((F.size("_literal") >= 2) & numbered)
+    width = F.coalesce(F.greatest(F.array_min(F.filter(spans, lambda x: x.isNotNull())), F.col("width")), F.col("width"))
+    enough = F.size("_literal") >= LEAST_LITERALS
+    staged = staged.withColumn("width", F.when(enough, width).when(whole, n_tokens)).filter("width IS NOT NULL")
     telling = F.filter(
-        starts,
-        lambda i: F.aggregate(F.slice("_literal", i + 1, F.col("width")), F.lit(0), lambda n, x: n + x)
-        >= F.least(F.lit(LEAST_LITERALS), F.col("width")),
+        F.sequence(F.lit(0), n_tokens - F.col("width")),
+        lambda i: F.size(F.filter("_literal", lambda x: (x >= i) & (x < i + F.col("width")))) >= F.least(F.lit(LEAST_LITERALS), F.size("_literal")),
     )
-    typed = staged.withColumn("_literal", literal).withColumn("telling", telling).drop("_literal")
+    typed = staged.withColumn("telling", telling).drop("_literal")
     return plain.unionByName(typed.filter(F.size("telling") > 0).withColumn("typed", F.lit(True)))
 
 
