@@ -17,6 +17,7 @@ are packed once each. An empty table gives no pieces.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -46,7 +47,10 @@ IRREGULAR = re.compile(r"\s\x20|\x20\s|^\x20|\x20$")
 
 
 class Tokenizer:
-    """Encodes texts to little-endian 32-bit ids; strings of special tokens are ordinary text.
+    """Encodes texts to little-endian 32-bit ids.
+
+    Tokens that were added to the vocabulary stand in the JSON file beside the ranks. A text is cut at them,
+    and each is one id.
 
     A blank before a word always begins a new token, so words are encoded one by
     one and remembered, which is several times faster on running text.
@@ -59,11 +63,20 @@ class Tokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.memory: dict[str, bytes] = {}
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as file:
+            self.added = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in json.load(file)["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.cuts = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
 
     def _encoded(self, text: str) -> bytes:
         return np.array(self.encode(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
+        parts = self.cuts.split(text) if self.cuts else [text]
+        # every second part is an added token
+        return b"".join(self.added[part] if i % 2 else self._plain_ids(part) for i, part in enumerate(parts))
+
+    def _plain_ids(self, text: str) -> bytes:
         if not text:
             return b""
         if IRREGULAR.search(text):
@@ -84,7 +97,7 @@ class Tokenizer:
 def tokenize(docs: DataFrame, ranks: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
     """The pieces of every row: (doc_id, piece, start, length, ids_crc32) and the ids if kept.
 
-    `ranks` names the vocabulary file, which every executor can read. The first
+    `ranks` names the vocabulary file; every executor can read it and the JSON file beside it. The first
     piece of a cut document is the short one; the others are full.
     """
     fields = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
