@@ -114,7 +114,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     plain = staged.withColumn("telling", starts).withColumn("typed", F.lit(False))
     # positions of literal words, and the narrowest window that holds enough of them
     n_tokens = F.size("_tokens")
-    literal = F.filter(F.sequence(F.lit(0), n_tokens - 1), lambda i: ~_is_typed(F.get("_tokens", i)))
+    literal = F.filter(F.transform("_tokens", lambda w, i: F.when(~_is_typed(w), i)), lambda i: i.isNotNull())
     staged = staged.withColumn("_literal", literal)
     spans = F.zip_with("_literal", F.slice("_literal", LEAST_LITERALS, n_tokens), lambda a, b: b - a + 1)
     numbered = F.exists("_tokens", lambda w: _typed(w, F.lit("")) == NUMBER)
@@ -122,10 +122,14 @@ def _item_windows(items: DataFrame) -> DataFrame:
     width = F.coalesce(F.greatest(F.array_min(F.filter(spans, lambda x: x.isNotNull())), F.col("width")), F.col("width"))
     enough = F.size("_literal") >= LEAST_LITERALS
     staged = staged.withColumn("width", F.when(enough, width).when(whole, n_tokens)).filter("width IS NOT NULL")
-    telling = F.filter(
-        F.sequence(F.lit(0), n_tokens - F.col("width")),
-        lambda i: F.size(F.filter("_literal", lambda x: (x >= i) & (x < i + F.col("width")))) >= F.least(F.lit(LEAST_LITERALS), F.size("_literal")),
-    )
+    # a window says enough if it holds a literal word and the last of the fewest that must follow
+    last = F.least(F.lit(LEAST_LITERALS), F.size("_literal"))
+    runs = F.zip_with("_literal", F.slice("_literal", last, n_tokens), lambda a, b: F.when(
+        b.isNotNull(), F.struct(a.alias("first"), b.alias("last"))))
+    starts = let(F.struct(F.col("width").alias("width"), n_tokens.alias("n")), lambda x: F.transform(
+        F.filter(runs, lambda y: y.isNotNull() & (y["last"] - y["first"] < x["width"])),
+        lambda y: F.sequence(F.greatest(y["last"] - x["width"] + 1, F.lit(0)), F.least(y["first"], x["n"] - x["width"]))))
+    telling = F.array_distinct(F.flatten(starts))
     typed = staged.withColumn("telling", telling).drop("_literal")
     return plain.unionByName(typed.filter(F.size("telling") > 0).withColumn("typed", F.lit(True)))
 
