@@ -9,15 +9,17 @@ makes n - 1 candidate pairs a band and not n * n / 2. Candidates are confirmed o
 the full sets, and connected documents form a group.
 
 Two members of a bucket may resemble each other but not its centre. Buckets whose
-members are in different groups after the stars are therefore compared once more,
-in blocks of bounded size by their whole signatures, until no pair is left out.
+members are in different groups after the stars are therefore compared once more, in
+blocks of bounded size by their whole signatures. Members with a likely partner meet
+again with their full sets, and each task reports only which groups it joins, so
+neither likely pairs nor links are ever written one by one.
 
 Texts with equal sets are one class, so exact copies cost one row each and no pair.
 
 Results for odd rows: a null, empty or blank text has an empty set and is linked
 with nothing; a text of fewer than five words is one shingle; rows without an id
 are linked with nothing and have no component; rows that share an id share what is
-linked to it. An empty table gives an empty result.
+linked to it, and are kept or dropped together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ BAND_BINS, BANDS = 5, 36
 BINS = BAND_BINS * BANDS
 # Members of a bucket that one task compares with as many others.
 BLOCK_ROWS = 256
+# Shingles that a task counts at once when it compares full sets.
+SHINGLE_COLUMNS = 4096
 # Pairs whose signatures agree in fewer bins than their similarity asks for, less six standard deviations, are no candidates.
 DEVIATIONS = 6.0
 
@@ -182,17 +186,21 @@ def connected(pairs: DataFrame) -> DataFrame:
         edges = reliable_checkpoint(smaller.union(least.select("u", F.col("m").alias("v"))).distinct())
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose full sets are similar enough."""
-    wanted = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def full_sets(reps: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents named in reps (doc_id)."""
 
     def run(batches):
         for batch in text_slices(batches):
             sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
 
-    sets = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = reliable_checkpoint(sets.mapInArrow(run, "doc_id bigint, shingles array<bigint>"))
+    sets = docs.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(reps.distinct()), "doc_id", "left_semi")
+    return reliable_checkpoint(sets.mapInArrow(run, "doc_id bigint, shingles array<bigint>"))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose full sets are similar enough."""
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     shared = F.size(F.array_intersect("x", "y"))
@@ -201,16 +209,27 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _across(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Likely pairs (a, b) between the groups of a bucket, from rows (band, rep, centre, component, sketch).
+def likely(bins: np.ndarray, component: np.ndarray, rows: np.ndarray, columns: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows and columns are in different groups but agree in enough bins of their signatures."""
+    share = percent / 100
+    least = int(BINS * share - DEVIATIONS * (BINS * share * (1 - share)) ** 0.5)
+    found = np.empty((len(rows), len(columns)), bool)
+    for i, row in enumerate(rows):
+        found[i] = (bins[columns] == bins[row]).sum(axis=1) >= least
+    return found & (component[rows][:, None] != component[columns])
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
 
-    All of them, or only the nearest partner of each member in each block.
 
+def unsettled(members: DataFrame, percent: int) -> DataFrame:
+    """(i, j, rep): members with a likely partner in another group of a bucket, and the blocks where the two meet again.
+
+    From rows (band, rep, centre, component, sketch, home), home being the block of a member in later comparisons.
     The members outside the centre's group are compared with each other and with the rest. Both sides are cut
     into blocks, and each task compares two blocks, so no bucket has to fit into one task.
     """
-    share = percent / 100
-    least = int(BINS * share - DEVIATIONS * (BINS * share * (1 - share)) ** 0.5)
     outside = F.col("component") != F.col("centre")
     sizes = members.groupBy("band").agg(F.count_if(outside).alias("_out"), F.count(F.lit(1)).alias("_all")).filter("_out > 0 AND _all > 2")
     blocks = sizes.select(
@@ -221,24 +240,54 @@ def _across(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
     block = F.when(outside, F.pmod(draw, F.col("_outer"))).otherwise(F.col("_outer") + F.pmod(draw, F.col("_inner"))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.when(outside, F.col("_outer") + F.col("_inner")).otherwise(F.col("_outer")) - 1))
     cells = members.join(blocks, "band").withColumn("_block", block).withColumn("_other", other).select(
-        "band", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "_block", "rep", "component", "sketch"
+        "band", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "_block", "rep", "component", "sketch", "home"
     )
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        block, rep, component = (cell.column(c).to_numpy() for c in ("_block", "rep", "component"))
-        bins = np.frombuffer(b"".join(cell.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-        rows = np.flatnonzero(block == block.min())
-        columns = rows if block.min() == block.max() else np.flatnonzero(block == block.max())
-        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-        for row in rows:
-            same = np.where(component[columns] != component[row], (bins[columns] == bins[row]).sum(axis=1), 0)
-            near = columns[same >= (max(least, same.max()) if nearest else least)][: 1 if nearest else None]
-            found.append(np.column_stack([np.minimum(rep[near], rep[row]), np.maximum(rep[near], rep[row])]))
-        pairs = np.unique(np.concatenate(found), axis=0)
+        block, rep, component, home = (cell.column(c).to_numpy() for c in ("_block", "rep", "component", "home"))
+        rows, columns = (np.flatnonzero(block == edge) for edge in (block.min(), block.max()))
+        x, y = np.nonzero(likely(_sketches(cell), component, rows, columns, percent))
+        x, y = rows[x], columns[y]
+        meet = np.column_stack([np.minimum(home[x], home[y]), np.maximum(home[x], home[y])])
+        found = np.unique(np.concatenate([np.column_stack([meet, rep[x]]), np.column_stack([meet, rep[y]])]), axis=0)
+        return pa.table({"i": found[:, 0], "j": found[:, 1], "rep": found[:, 2]})
+
+    return cells.groupBy("band", "i", "j").applyInArrow(compare, "i bigint, j bigint, rep bigint").distinct()
+
+
+def joined_groups(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups that links between full sets join, from rows (i, j, rep, component, sketch, shingles)."""
+
+    def confirm(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        component, sets = cell.column("component").to_numpy(), cell.column("shingles").combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        at = np.arange(len(sizes))
+        near = likely(_sketches(cell), component, at, at, percent)
+        # only shingles that several sets hold count
+        _, which, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        several = times > 1
+        number, owner = np.cumsum(several) - 1, np.repeat(at, sizes)[several[which]]
+        which = number[which[several[which]]]
+        order = np.argsort(which, kind="stable")
+        which, owner = which[order], owner[order]
+        shared = np.zeros(near.shape, np.float32)
+        for start in range(0, int(several.sum()), SHINGLE_COLUMNS):
+            part = slice(*np.searchsorted(which, [start, start + SHINGLE_COLUMNS]))
+            holds = np.zeros((len(at), SHINGLE_COLUMNS), np.float32)
+            holds[owner[part], which[part] - start] = 1
+            shared += holds @ holds.T
+        shared = shared.astype(np.int64)
+        linked = near & (shared * 100 >= (sizes[:, None] + sizes - shared) * percent)
+        linked |= component[:, None] == component
+        group, before = component, None
+        while before is None or (group != before).any():
+            group, before = np.where(linked, group, group.max()).min(axis=1), group
+        pairs = np.unique(np.column_stack([group, component])[group != component], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return cells.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return meetings.groupBy("i", "j").applyInArrow(confirm, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -263,12 +312,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         named = rows.join(groups.select(F.col("node").alias(of), F.col("component").alias("_to")), of, "left")
         return named.withColumn(to, F.coalesce("_to", of)).drop("_to")
 
-    # nearest partners first: they join most groups, which leaves few pairs for the round that takes all
-    for nearest in (True, False):
-        staged = label(label(members, "centre", "_centre").drop("centre").withColumnRenamed("_centre", "centre"), "rep", "component")
-        across = _across(staged.join(classes.select("rep", "sketch"), "rep"), percent, nearest)
-        more = confirmed(reliable_checkpoint(across), docs, percent)
-        groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    staged = label(label(members, "centre", "_centre").drop("centre").withColumnRenamed("_centre", "centre"), "rep", "component")
+    blocks = F.lit(classes.count() // BLOCK_ROWS + 1)
+    known = classes.select("rep", "sketch", F.pmod(F.xxhash64("rep"), blocks).alias("home"))
+    meetings = reliable_checkpoint(unsettled(staged.join(known, "rep"), percent))
+    sets = full_sets(meetings.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
+    more = joined_groups(label(meetings, "rep", "component").join(known.drop("home"), "rep").join(sets, "rep"), percent)
+    # an id that stands for several texts links them
+    texts = signed.filter("doc_id IS NOT NULL AND digest IS NOT NULL").select("doc_id", "digest")
+    repeated = texts.groupBy("doc_id").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).filter("x <> y").select("doc_id")
+    shared = texts.join(checked_broadcast(repeated), "doc_id").join(classes.select("digest", "rep"), "digest")
+    groups = connected(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more).union(shared.select("doc_id", "rep"))
+    )
 
     named = classes.select("digest", "rep", "copies").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     named = named.filter("copies > 1 OR component IS NOT NULL").select("digest", F.coalesce("component", "rep").alias("_component"))
