@@ -89,10 +89,11 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast hint for df when it is small enough.
 
-    The table is persisted so that the size check and the join read it once. Beyond the limits the join
-    is left to the planner (shuffle join, with AQE splitting skewed partitions).
+    The table is checkpointed, so that the size check and the join compute it once and nothing stays in the
+    executors' memory. Beyond the limits the join is left to the planner (shuffle join, with AQE splitting
+    skewed partitions).
     """
-    df = df.persist()
+    df = reliable_checkpoint(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
