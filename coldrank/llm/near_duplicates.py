@@ -10,9 +10,10 @@ the full sets, and connected documents form a group.
 
 Two members of a bucket may resemble each other but not its centre. Buckets whose
 members are in different groups after the stars are therefore compared once more, in
-blocks of bounded size by their whole signatures. Members with a likely partner meet
-again with their full sets, and each task reports only which groups it joins, so
-neither likely pairs nor links are ever written one by one.
+blocks of bounded size by their whole signatures. Likely partners form families, whose
+members meet again with their full sets. Each task reports for each member the one
+smallest member or group that it is joined to, so neither likely pairs nor links are
+ever written one by one.
 
 Texts with equal sets are one class, so exact copies cost one row each and no pair.
 
@@ -42,7 +43,7 @@ PERCENT = 80
 BAND_BINS, BANDS = 5, 36
 BINS = BAND_BINS * BANDS
 # Members of a bucket that one task compares with as many others.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 512
 # Shingles that a task counts at once when it compares full sets.
 SHINGLE_COLUMNS = 4096
 # Pairs whose signatures agree in fewer bins than their similarity asks for, less six standard deviations, are no candidates.
@@ -223,10 +224,27 @@ def _sketches(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
 
 
-def unsettled(members: DataFrame, percent: int) -> DataFrame:
-    """(i, j, rep): members with a likely partner in another group of a bucket, and the blocks where the two meet again.
+def joins(linked: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.Table:
+    """(a, b): for each id of x (rows of linked) or y (columns), the smallest id a that links lead to from b, if it is another."""
+    least_x, least_y, before = x, y, None
+    while before is None or (least_x != before).any():
+        before = least_x
+        least_y = np.minimum(least_y, np.where(linked.T, least_x, np.iinfo(np.int64).max).min(axis=1))
+        least_x = np.minimum(least_x, np.where(linked, least_y, np.iinfo(np.int64).max).min(axis=1))
+    pairs = np.column_stack([np.concatenate([least_x, least_y]), np.concatenate([x, y])])
+    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _sides(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Where the members of the two blocks of a cell stand; the same ones twice if it compares a block with itself."""
+    block = cell.column("_block").to_numpy()
+    return np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+
+
+def families(members: DataFrame, percent: int) -> DataFrame:
+    """(rep, family) for members with a likely partner in another group, from rows (band, rep, centre, component, sketch).
 
-    From rows (band, rep, centre, component, sketch, home), home being the block of a member in later comparisons.
     The members outside the centre's group are compared with each other and with the rest. Both sides are cut
     into blocks, and each task compares two blocks, so no bucket has to fit into one task.
     """
@@ -240,54 +258,49 @@ def unsettled(members: DataFrame, percent: int) -> DataFrame:
     block = F.when(outside, F.pmod(draw, F.col("_outer"))).otherwise(F.col("_outer") + F.pmod(draw, F.col("_inner"))).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.when(outside, F.col("_outer") + F.col("_inner")).otherwise(F.col("_outer")) - 1))
     cells = members.join(blocks, "band").withColumn("_block", block).withColumn("_other", other).select(
-        "band", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "_block", "rep", "component", "sketch", "home"
+        "band", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "_block", "rep", "component", "sketch"
     )
 
     def compare(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        block, rep, component, home = (cell.column(c).to_numpy() for c in ("_block", "rep", "component", "home"))
-        rows, columns = (np.flatnonzero(block == edge) for edge in (block.min(), block.max()))
-        x, y = np.nonzero(likely(_sketches(cell), component, rows, columns, percent))
-        x, y = rows[x], columns[y]
-        meet = np.column_stack([np.minimum(home[x], home[y]), np.maximum(home[x], home[y])])
-        found = np.unique(np.concatenate([np.column_stack([meet, rep[x]]), np.column_stack([meet, rep[y]])]), axis=0)
-        return pa.table({"i": found[:, 0], "j": found[:, 1], "rep": found[:, 2]})
+        rep, component, (rows, columns) = cell.column("rep").to_numpy(), cell.column("component").to_numpy(), _sides(cell)
+        return joins(likely(_sketches(cell), component, rows, columns, percent), rep[rows], rep[columns])
 
-    return cells.groupBy("band", "i", "j").applyInArrow(compare, "i bigint, j bigint, rep bigint").distinct()
+    named = connected(cells.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint"))
+    return named.union(named.select("component", "component").distinct()).toDF("rep", "family")
 
 
-def joined_groups(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of groups that links between full sets join, from rows (i, j, rep, component, sketch, shingles)."""
+def joined_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups that links between full sets join, from rows (family, rep, component, sketch, shingles)."""
+    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("_blocks"))
+    cells = members.join(blocks, "family").withColumn("_block", F.pmod(F.xxhash64("rep"), F.col("_blocks")).cast("int"))
+    cells = cells.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "family", F.least("_block", "_other").alias("i"), F.greatest("_block", "_other").alias("j"), "_block", "component", "sketch", "shingles"
+    )
 
     def confirm(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        component, sets = cell.column("component").to_numpy(), cell.column("shingles").combine_chunks()
+        component, sets, (rows, columns) = cell.column("component").to_numpy(), cell.column("shingles").combine_chunks(), _sides(cell)
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        at = np.arange(len(sizes))
-        near = likely(_sketches(cell), component, at, at, percent)
+        near = likely(_sketches(cell), component, rows, columns, percent)
         # only shingles that several sets hold count
         _, which, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
         several = times > 1
-        number, owner = np.cumsum(several) - 1, np.repeat(at, sizes)[several[which]]
+        number, owner = np.cumsum(several) - 1, np.repeat(np.arange(len(sizes)), sizes)[several[which]]
         which = number[which[several[which]]]
         order = np.argsort(which, kind="stable")
         which, owner = which[order], owner[order]
         shared = np.zeros(near.shape, np.float32)
         for start in range(0, int(several.sum()), SHINGLE_COLUMNS):
             part = slice(*np.searchsorted(which, [start, start + SHINGLE_COLUMNS]))
-            holds = np.zeros((len(at), SHINGLE_COLUMNS), np.float32)
+            holds = np.zeros((len(sizes), SHINGLE_COLUMNS), np.float32)
             holds[owner[part], which[part] - start] = 1
-            shared += holds @ holds.T
+            shared += holds[rows] @ holds[columns].T
         shared = shared.astype(np.int64)
-        linked = near & (shared * 100 >= (sizes[:, None] + sizes - shared) * percent)
-        linked |= component[:, None] == component
-        group, before = component, None
-        while before is None or (group != before).any():
-            group, before = np.where(linked, group, group.max()).min(axis=1), group
-        pairs = np.unique(np.column_stack([group, component])[group != component], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        linked = near & (shared * 100 >= (sizes[rows][:, None] + sizes[columns] - shared) * percent)
+        return joins(linked, component[rows], component[columns])
 
-    return meetings.groupBy("i", "j").applyInArrow(confirm, "a bigint, b bigint")
+    return cells.groupBy("family", "i", "j").applyInArrow(confirm, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -313,11 +326,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         return named.withColumn(to, F.coalesce("_to", of)).drop("_to")
 
     staged = label(label(members, "centre", "_centre").drop("centre").withColumnRenamed("_centre", "centre"), "rep", "component")
-    blocks = F.lit(classes.count() // BLOCK_ROWS + 1)
-    known = classes.select("rep", "sketch", F.pmod(F.xxhash64("rep"), blocks).alias("home"))
-    meetings = reliable_checkpoint(unsettled(staged.join(known, "rep"), percent))
-    sets = full_sets(meetings.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
-    more = joined_groups(label(meetings, "rep", "component").join(known.drop("home"), "rep").join(sets, "rep"), percent)
+    sketches = classes.select("rep", "sketch")
+    related = reliable_checkpoint(families(staged.join(sketches, "rep"), percent))
+    sets = full_sets(related.select(F.col("rep").alias("doc_id")), docs).withColumnRenamed("doc_id", "rep")
+    more = joined_groups(label(related, "rep", "component").join(sketches, "rep").join(sets, "rep"), percent)
     # an id that stands for several texts links them
     texts = signed.filter("doc_id IS NOT NULL AND digest IS NOT NULL").select("doc_id", "digest")
     repeated = texts.groupBy("doc_id").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).filter("x <> y").select("doc_id")
