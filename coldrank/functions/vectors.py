@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,11 @@ def vector_sum(v) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(_c(v))))
 
 
+def running_vector_sum(v, window: WindowSpec) -> Column:
+    """Element-wise sum of array<double> values over a window."""
+    return vector_to_array(Summarizer.metrics("sum").summary(array_to_vector(_c(v))).over(window)["sum"])
+
+
 def vector_mean(v) -> Column:
     """Aggregate: element-wise mean of array<double> values of a group (partial aggregation)."""
     return vector_to_array(Summarizer.mean(array_to_vector(_c(v))))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from coldrank.functions.vectors import (
     as_doubles,
     l2_norm,
     outer_flat,
+    running_vector_sum,
     scale,
     unit,
     vector_mean,
@@ -88,13 +89,36 @@ def user_mean_profile(train: DataFrame, item_vectors: DataFrame) -> DataFrame:
     ).select(F.col("user_idx").cast("int"), "profile", "n_items")
 
 
-def weighted_seed_profile(seed_rows: DataFrame, item_vectors: DataFrame) -> DataFrame:
-    """(k_pct, user_idx, profile): unit-length rating-weighted sum of seed vectors (null rating weighs 0)."""
+def sums_by_level(rows: DataFrame, keys: list[str], vectors: dict[str, Column], levels=None) -> DataFrame:
+    """keys + vectors: each vector summed by keys.
+
+    With levels, rows hold seeds at the first level at which they are one (k_pct, see simulate.new_seeds), and
+    sums run on: a level also has the seeds of all levels below. Each row is summed once, and what is carried on
+    is one sum for each user and level.
+    """
+    summed = rows.groupBy(*keys).agg(*[vector_sum(v).alias(name) for name, v in vectors.items()])
+    if levels is None:
+        return summed
+    up_to = Window.partitionBy(*[k for k in keys if k != "k_pct"]).orderBy("k_pct")
+    running = up_to.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = summed.select(
+        *keys, F.lead("k_pct").over(up_to).alias("_next"), *[running_vector_sum(name, running).alias(name) for name in vectors]
+    )
+    all_levels = F.array(*[F.lit(int(k)) for k in levels])
+    held = F.filter(all_levels, lambda k: (k >= F.col("k_pct")) & (F.col("_next").isNull() | (k < F.col("_next"))))
+    return summed.withColumn("k_pct", F.explode(held)).drop("_next")
+
+
+def weighted_seed_profile(seed_rows: DataFrame, item_vectors: DataFrame, levels=None) -> DataFrame:
+    """(k_pct, user_idx, profile): unit-length rating-weighted sum of seed vectors (null rating weighs 0).
+
+    levels: see sums_by_level.
+    """
     rows = seed_rows.select("k_pct", "user_idx", "item_idx", "rating").join(
         item_vectors.select("item_idx", "embedding"), "item_idx"
     )
     weighted = scale("embedding", F.coalesce(F.col("rating"), F.lit(0.0)))
-    summed = rows.groupBy("k_pct", "user_idx").agg(vector_sum(weighted).alias("_s"))
+    summed = sums_by_level(rows, ["k_pct", "user_idx"], {"_s": weighted}, levels)
     return summed.select("k_pct", "user_idx", unit("_s").alias("profile"))
 
 
@@ -106,24 +130,24 @@ def user_mean_factor(train: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def mean_seed_factor(seed_rows: DataFrame, factors: DataFrame) -> DataFrame:
-    """(k_pct, user_idx, mean_factor): mean item factor over a user's seed rows at a level."""
+def mean_seed_factor(seed_rows: DataFrame, factors: DataFrame, levels=None) -> DataFrame:
+    """(k_pct, user_idx, mean_factor): mean item factor over a user's seed rows at a level (levels: see sums_by_level)."""
     rows = seed_rows.select("k_pct", "user_idx", "item_idx").join(factors.select("item_idx", "features"), "item_idx")
-    return rows.groupBy("k_pct", "user_idx").agg(vector_mean("features").alias("mean_factor"))
+    sums = {"_s": F.col("features"), "_n": F.array(F.lit(1.0))}
+    summed = sums_by_level(rows, ["k_pct", "user_idx"], sums, levels)
+    return summed.select("k_pct", "user_idx", F.transform("_s", lambda x: x / F.get("_n", F.lit(0))).alias("mean_factor"))
 
 
 def foldin_gram(rows: DataFrame, factors: DataFrame, keys=("k_pct", "user_idx"),
-                reg: float = FOLD_IN_REG, alpha: float = FOLD_IN_ALPHA) -> DataFrame:
+                reg: float = FOLD_IN_REG, alpha: float = FOLD_IN_ALPHA, levels=None) -> DataFrame:
     """keys + (gram, rhs): G = sum c y y^T + reg I (row by row), b = sum c y, c = 1 + alpha x rating.
 
-    rows holds keys, item_idx and rating; a null rating counts as 0.
+    rows holds keys, item_idx and rating; a null rating counts as 0. levels: see sums_by_level.
     """
     keys = list(keys)
     joined = rows.select(*keys, "item_idx", "rating").join(factors.select("item_idx", "features"), "item_idx")
     c = F.lit(1.0) + F.lit(float(alpha)) * F.coalesce(F.col("rating"), F.lit(0.0))
-    summed = joined.groupBy(*keys).agg(
-        vector_sum(outer_flat("features", c)).alias("_g"), vector_sum(scale("features", c)).alias("rhs")
-    )
+    summed = sums_by_level(joined, keys, {"_g": outer_flat("features", c), "rhs": scale("features", c)}, levels)
     d = F.size("rhs")
     gram = F.transform("_g", lambda x, i: x + F.when(i % (d + 1) == 0, F.lit(float(reg))).otherwise(F.lit(0.0)))
     return summed.select(*keys, gram.alias("gram"), "rhs")

@@ -1,18 +1,18 @@
-"""Blocked top-k scoring of query vectors against every item vector.
-
-A recommender scores every indexed book for every (level, user). Emitting one
-row per (user, book) pair would multiply the data by the catalogue size, so
-the work is done block by block, as distributed matrix products are:
-
-* queries are hashed into query blocks and items into item blocks, each of a
-  bounded number of rows (sizes are session settings);
-* every query row is sent to each item block and every item row to each query
-  block, keyed by (query block, item block); a cogroup hands one block pair to
-  one Arrow task, which multiplies the two matrices and keeps each query's best
-  k items of that block;
-* excluded (query, item) pairs are routed to the single block pair they belong
-  to, so a user with many seeds never ships a long exclusion list;
-* a final row_number per query over (block count x k) candidates gives the list.
+"""Top-k scoring of query vectors against every item vector.
+
+A recommender scores every indexed book for every (level, user). Emitting one row per
+(user, book) pair would multiply the data by the catalogue size, so the work is done as
+distributed matrix products: a task multiplies a block of queries with a block of items
+and keeps each query's best k.
+
+* A catalogue that fits into one block is sent once to each query block, and every query
+  travels once.
+* A larger one is cut into blocks of similar items. A block has a centre and a radius, so
+  no item of it can score more than the centre does, plus the radius times the query's
+  length. Each query first visits the block with the highest bound; the k-th score found
+  there then rules out every block whose bound is lower. Lists are exact all the same.
+* Excluded (query, item) pairs go to the one block that holds the item, so a user with
+  many seeds never ships a long list.
 
 Items are ordered by score rounded to 6 decimals descending, ties by item_idx,
 and excluded items are never returned.
@@ -24,16 +24,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coldrank.config import TOP_K
+from coldrank.operators.joins import salted_join
 from coldrank.session import (
     ITEM_BLOCK_DEFAULT,
     ITEM_BLOCK_KEY,
     QUERY_BLOCK_DEFAULT,
     QUERY_BLOCK_KEY,
+    checked_broadcast,
     conf_int,
     reliable_checkpoint,
     ship_package,
@@ -41,8 +45,14 @@ from coldrank.session import (
 
 MODES = ("dot", "item_cosine", "cosine")
 EPS = 1e-12
-# Query rows multiplied at once inside a block pair (bounds the score matrix in memory).
-CHUNK_ROWS = 1024
+# Scores held at once inside a task.
+CHUNK_SCORES = 1 << 23
+# Scores this close may be equal once rounded.
+ROUNDING = 1e-6
+# Most clusters of items; larger ones are cut further without changing their centre.
+MAX_CLUSTERS = 1024
+# Items that the clusters are fitted on; any clusters give exact lists, good ones skip more.
+CLUSTER_SAMPLE = 200_000
 
 
 def round_half_up(x: np.ndarray, digits: int = 6) -> np.ndarray:
@@ -52,25 +62,15 @@ def round_half_up(x: np.ndarray, digits: int = 6) -> np.ndarray:
 
 
 def block_top_k(scores: np.ndarray, items: np.ndarray, k: int):
-    """Per row, column positions of the best k by (rounded score desc, item asc); -inf never kept."""
-    rounded = round_half_up(scores)
-    rows_out, cols_out = [], []
-    n_cols = scores.shape[1]
-    if n_cols > k:
-        kth = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
-        cand = rounded >= kth[:, None]
-    else:
-        cand = np.ones_like(rounded, dtype=bool)
-    cand &= np.isfinite(rounded)
-    r_idx, c_idx = np.nonzero(cand)
-    order = np.lexsort((items[c_idx], -rounded[r_idx, c_idx], r_idx))
-    r_sorted, c_sorted = r_idx[order], c_idx[order]
-    if len(r_sorted):
-        starts = np.r_[0, np.flatnonzero(np.diff(r_sorted)) + 1]
-        pos = np.arange(len(r_sorted)) - np.repeat(starts, np.diff(np.r_[starts, len(r_sorted)]))
-        keep = pos < k
-        rows_out, cols_out = r_sorted[keep], c_sorted[keep]
-    return np.asarray(rows_out, dtype=np.int64), np.asarray(cols_out, dtype=np.int64)
+    """Row and column positions of each row's best k by (rounded score desc, item asc); -inf never kept."""
+    near = np.isfinite(scores)
+    if scores.shape[1] > k:
+        near &= scores >= np.partition(scores, -k, axis=1)[:, -k, None] - ROUNDING
+    rows, columns = np.nonzero(near)
+    order = np.lexsort((items[columns], -round_half_up(scores[rows, columns]), rows))
+    rows, columns = rows[order], columns[order]
+    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return rows[kept], columns[kept]
 
 
 def _matrix(col: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
@@ -80,63 +80,138 @@ def _matrix(col: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
     return flat.reshape(n, d)
 
 
-def _score_pair_fn(key_names, k, mode):
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    return np.sqrt((matrix * matrix).sum(axis=1))
+
+
+def _excluded(left: pa.Table, is_query: np.ndarray, keys: list[str], item_ids: np.ndarray):
+    """(query row, item column) of the excluded pairs whose query and item are both in this task."""
+    _, group = np.unique(np.column_stack([left.column(c).to_numpy() for c in keys]), axis=0, return_inverse=True)
+    group = group.ravel()
+    row_of = np.full(len(group), -1)
+    row_of[group[is_query]] = np.arange(is_query.sum())
+    wanted, rows = left.column("_ex").to_numpy(zero_copy_only=False)[~is_query], row_of[group[~is_query]]
+    order = np.argsort(item_ids, kind="stable")
+    at = order[np.minimum(np.searchsorted(item_ids, wanted, sorter=order), len(item_ids) - 1)]
+    found = (item_ids[at] == wanted) & (rows >= 0)
+    return rows[found], at[found]
+
+
+def _score_pair_fn(keys: list[str], k: int, mode: str):
     def score_pair(left: pa.Table, right: pa.Table) -> pa.Table:
-        out_fields = {name: [] for name in key_names}
-        out_items, out_scores = [], []
-        is_query = left.column("_vec").is_valid()
-        queries = left.filter(is_query)
-        excl = left.filter(pa.compute.invert(is_query))
+        is_query = left.column("_vec").is_valid().to_numpy()
+        queries = left.filter(pa.array(is_query))
         nq, ni = queries.num_rows, right.num_rows
+        out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0)]]
         if nq and ni:
-            qmat = _matrix(queries.column("_vec"), nq)
-            imat = _matrix(right.column("_vec"), ni)
+            qmat, imat = _matrix(queries.column("_vec"), nq), _matrix(right.column("_vec"), ni)
             item_ids = right.column("item_idx").to_numpy()
-            qkeys = [queries.column(n).to_numpy() for n in key_names]
-            row_of = {tuple(int(c[i]) for c in qkeys): i for i in range(nq)}
-            ex_rows, ex_cols = [], []
-            if excl.num_rows:
-                col_of = {int(v): j for j, v in enumerate(item_ids)}
-                ekeys = [excl.column(n).to_numpy() for n in key_names]
-                eitems = excl.column("_ex").to_numpy()
-                for i in range(excl.num_rows):
-                    r = row_of.get(tuple(int(c[i]) for c in ekeys))
-                    c = col_of.get(int(eitems[i]))
-                    if r is not None and c is not None:
-                        ex_rows.append(r)
-                        ex_cols.append(c)
-            ex_rows, ex_cols = np.asarray(ex_rows, dtype=np.int64), np.asarray(ex_cols, dtype=np.int64)
-            inorm = np.sqrt((imat * imat).sum(axis=1))
-            for start in range(0, nq, CHUNK_ROWS):
-                stop = min(nq, start + CHUNK_ROWS)
-                s = qmat[start:stop] @ imat.T
+            ex_rows, ex_cols = _excluded(left, is_query, keys, item_ids)
+            inorm, step = _lengths(imat), max(CHUNK_SCORES // ni, 1)
+            for start in range(0, nq, step):
+                part = qmat[start : start + step]
+                s = part @ imat.T
                 if mode == "item_cosine":
-                    s = s / (inorm[None, :] + EPS)
+                    s /= inorm + EPS
                 elif mode == "cosine":
-                    qn = np.sqrt((qmat[start:stop] ** 2).sum(axis=1))
-                    s = s / (qn[:, None] * inorm[None, :] + EPS)
-                sel = (ex_rows >= start) & (ex_rows < stop)
-                if sel.any():
-                    s[ex_rows[sel] - start, ex_cols[sel]] = -np.inf
+                    s /= _lengths(part)[:, None] * inorm + EPS
+                here = (ex_rows >= start) & (ex_rows < start + step)
+                s[ex_rows[here] - start, ex_cols[here]] = -np.inf
                 rows, cols = block_top_k(s, item_ids, k)
-                for n, c in zip(key_names, qkeys):
-                    out_fields[n].append(c[start + rows])
-                out_items.append(item_ids[cols])
-                out_scores.append(s[rows, cols])
-        cols = {}
-        for n in key_names:
-            cols[n] = np.concatenate(out_fields[n]) if out_fields[n] else np.array([], dtype=np.int32)
-        cols["item_idx"] = np.concatenate(out_items) if out_items else np.array([], dtype=np.int32)
-        cols["score"] = np.concatenate(out_scores) if out_scores else np.array([], dtype=np.float64)
-        return pa.table({
-            **{n: pa.array(cols[n], type=pa.int32()) for n in key_names},
-            "item_idx": pa.array(cols["item_idx"], type=pa.int32()),
-            "score": pa.array(cols["score"], type=pa.float64()),
-        })
+                for column, values in zip(out, (start + rows, item_ids[cols], s[rows, cols]), strict=True):
+                    column.append(values)
+        rows, items, scores = (np.concatenate(column) for column in out)
+        found = {c: pa.array(queries.column(c).to_numpy()[rows] if nq else np.zeros(0), pa.int32()) for c in keys}
+        return pa.table(found | {"item_idx": pa.array(items, pa.int32()), "score": pa.array(scores, pa.float64())})
 
     return score_pair
 
 
+class ItemBlocks:
+    """Items dealt into blocks of similar ones, with the centre and radius of each block.
+
+    The driver holds one centre for each block, so it sees as many vectors as there are blocks and no items.
+    """
+
+    def __init__(self, items: DataFrame, n_items: int, block_rows: int, mode: str):
+        self.mode = mode
+        length = F.sqrt(F.aggregate("_vec", F.lit(0.0), lambda acc, x: acc + x * x))
+        # scores of both cosines are inner products with items of unit length
+        point = F.col("_vec") if mode == "dot" else F.transform("_vec", lambda x: x / (length + F.lit(EPS)))
+        points = items.select(array_to_vector(point).alias("features"))
+        points = reliable_checkpoint(points.sample(min(1.0, CLUSTER_SAMPLE / n_items), seed=1) if n_items > CLUSTER_SAMPLE else points)
+        clusters = min(math.ceil(n_items / block_rows), MAX_CLUSTERS)
+        centres = np.array(KMeans(k=clusters, maxIter=5, seed=1, initMode="random").fit(points).clusterCenters())
+
+        def nearest(batches):
+            for batch in batches:
+                vectors = _matrix(batch.column("_vec"), batch.num_rows)
+                if mode != "dot":
+                    vectors = vectors / (_lengths(vectors)[:, None] + EPS)
+                far = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+                cluster = far.argmin(axis=1) if len(vectors) else np.zeros(0, np.int64)
+                away = _lengths(vectors - centres[cluster])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cluster, pa.int32()), pa.array(away)], [*batch.schema.names, "_c", "_away"])
+
+        near = reliable_checkpoint(items.mapInArrow(nearest, "item_idx int, _vec array<double>, _c int, _away double"))
+        parts = near.groupBy("_c").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("_parts"), F.max("_away").alias("_radius"))
+        found = sorted(parts.collect())
+        first = np.cumsum([0, *(r._parts for r in found)])
+        self.centres = np.repeat(centres[[r._c for r in found]], [r._parts for r in found], axis=0)
+        self.radii = np.repeat([r._radius for r in found], [r._parts for r in found])
+        starts = items.sparkSession.createDataFrame([(r._c, int(at), r._parts) for r, at in zip(found, first, strict=False)], "_c int, _first int, _parts int")
+        block = F.col("_first") + F.pmod(F.xxhash64("item_idx"), F.col("_parts"))
+        self.items = reliable_checkpoint(near.join(F.broadcast(starts), "_c").select(block.cast("int").alias("_ib"), "item_idx", "_vec"))
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and block, a score that no item of the block exceeds."""
+        if self.mode == "cosine":
+            queries = queries / (_lengths(queries)[:, None] + EPS)
+        most = queries @ self.centres.T + _lengths(queries)[:, None] * self.radii + ROUNDING
+        # very short vectors score nearer to zero than their direction tells
+        return np.maximum(most, 0.0) if self.mode == "cosine" else most
+
+    def visits(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        """(keys, _vec, _home, _ib): the best block of each query, or with a column _least all others that may hold as much."""
+        centres, radii, mode, later = self.centres, self.radii, self.mode, "_least" in queries.columns
+
+        def run(batches):
+            blocks = object.__new__(ItemBlocks)
+            blocks.centres, blocks.radii, blocks.mode = centres, radii, mode
+            for batch in batches:
+                for start in range(0, batch.num_rows, 1024):
+                    part = batch.slice(start, 1024)
+                    most = blocks.bounds(_matrix(part.column("_vec"), part.num_rows))
+                    home = most.argmax(axis=1)
+                    rows, block = np.arange(len(home)), home
+                    if later:
+                        may = most >= part.column("_least").to_numpy()[:, None]
+                        may[rows, home] = False
+                        rows, block = np.nonzero(may)
+                    out = pa.Table.from_batches([part]).select([*keys, "_vec"]).take(pa.array(rows))
+                    out = out.append_column("_home", pa.array(home[rows], pa.int32())).append_column("_ib", pa.array(block, pa.int32()))
+                    yield from out.combine_chunks().to_batches()
+
+        schema = ", ".join([f"{c} int" for c in keys] + ["_vec array<double>, _home int, _ib int"])
+        return queries.mapInArrow(run, schema)
+
+
+def _scored(left: DataFrame, exclude: DataFrame | None, right: DataFrame, keys: list[str], k: int, mode: str) -> DataFrame:
+    """keys + (item_idx, score): each query's best k items in each block it visits.
+
+    left: keys, _vec, _qb, _ib; exclude: keys, _ex, _qb, _ib; right: _ib, item_idx, _vec.
+    """
+    cells = checked_broadcast(left.select("_qb", "_ib").distinct())
+    left = left.select("_qb", "_ib", *keys, "_vec", F.lit(None).cast("int").alias("_ex"))
+    if exclude is not None:
+        left = left.unionByName(exclude.select("_qb", "_ib", *keys, F.lit(None).cast("array<double>").alias("_vec"), "_ex"))
+    schema = T.StructType([T.StructField(c, T.IntegerType()) for c in keys]
+                          + [T.StructField("item_idx", T.IntegerType()), T.StructField("score", T.DoubleType())])
+    # fresh names, as cells come from the other side
+    right = right.join(cells, "_ib").select(*[F.col(c).alias(c) for c in ("_qb", "_ib", "item_idx", "_vec")])
+    return left.groupBy("_qb", "_ib").cogroup(right.groupBy("_qb", "_ib")).applyInArrow(_score_pair_fn(keys, k, mode), schema)
+
+
 def top_k_scores(
     queries: DataFrame,
     items: DataFrame,
@@ -161,14 +236,11 @@ def top_k_scores(
     spark = queries.sparkSession
     ship_package(spark)
     keys = list(keys)
-    qrows = query_block_rows or conf_int(spark, QUERY_BLOCK_KEY, QUERY_BLOCK_DEFAULT)
-    irows = item_block_rows or conf_int(spark, ITEM_BLOCK_KEY, ITEM_BLOCK_DEFAULT)
+    item_rows = item_block_rows or conf_int(spark, ITEM_BLOCK_KEY, ITEM_BLOCK_DEFAULT)
 
-    # Both inputs are read twice (size, then blocks); a checkpoint in the shared
-    # folder fixes them and cuts their lineage.
-    q = reliable_checkpoint(
-        queries.select(*[F.col(c).cast("int").alias(c) for c in keys], F.col(query_vec).cast("array<double>").alias("_vec"))
-    )
+    # Both inputs are read more than once; a checkpoint in the shared folder fixes them and cuts their lineage.
+    q = queries.select(*[F.col(c).cast("int").alias(c) for c in keys], F.col(query_vec).cast("array<double>").alias("_vec"))
+    q = reliable_checkpoint(q.filter("_vec IS NOT NULL"))
     it = reliable_checkpoint(
         items.select(F.col("item_idx").cast("int").alias("item_idx"), F.col(item_vec).cast("array<double>").alias("_vec"))
     )
@@ -176,30 +248,40 @@ def top_k_scores(
     if n_q == 0 or n_i == 0:
         schema = ", ".join([f"{c} int" for c in keys] + ["rank int", "item_idx int", "score double"])
         return spark.createDataFrame([], schema)
-    nqb, nib = max(1, math.ceil(n_q / qrows)), max(1, math.ceil(n_i / irows))
+    # large blocks copy less; smaller ones keep every core busy
+    most = query_block_rows or conf_int(spark, QUERY_BLOCK_KEY, QUERY_BLOCK_DEFAULT)
+    query_blocks = max(math.ceil(n_q / most), min(2 * spark.sparkContext.defaultParallelism, n_q // 512), 1)
+    query_block = F.pmod(F.xxhash64(*keys), F.lit(query_blocks)).cast("int")
+    ex = None if exclude is None else exclude.select(*[F.col(c).cast("int").alias(c) for c in keys], F.col("item_idx").cast("int").alias("_ex"))
 
-    qb = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.lit(nqb)).cast("int")
-    ib = F.pmod(F.xxhash64(F.col("item_idx")), F.lit(nib)).cast("int")
-    left = q.select(
-        qb.alias("_qb"), F.explode(F.sequence(F.lit(0), F.lit(nib - 1))).alias("_ib"),
-        *keys, "_vec", F.lit(None).cast("int").alias("_ex"),
-    )
-    if exclude is not None:
-        ex = exclude.select(*[F.col(c).cast("int").alias(c) for c in keys], F.col("item_idx").cast("int").alias("item_idx"))
-        ex_rows = ex.select(
-            qb.alias("_qb"), ib.alias("_ib"), *keys,
-            F.lit(None).cast("array<double>").alias("_vec"), F.col("item_idx").alias("_ex"),
+    if n_i <= item_rows:
+        one = F.lit(0).alias("_ib")
+        partial = _scored(
+            q.select("*", query_block.alias("_qb"), one), None if ex is None else ex.select("*", query_block.alias("_qb"), one),
+            it.select(one, "item_idx", "_vec"), keys, int(k), mode,
         )
-        left = left.unionByName(ex_rows)
-    right = it.select(F.explode(F.sequence(F.lit(0), F.lit(nqb - 1))).alias("_qb"), ib.alias("_ib"), "item_idx", "_vec")
-
-    out_schema = T.StructType(
-        [T.StructField(c, T.IntegerType()) for c in keys]
-        + [T.StructField("item_idx", T.IntegerType()), T.StructField("score", T.DoubleType())]
-    )
-    partial = left.groupBy("_qb", "_ib").cogroup(right.groupBy("_qb", "_ib")).applyInArrow(
-        _score_pair_fn(keys, int(k), mode), out_schema
-    )
+    else:
+        partial = _scored_by_bounds(q, ItemBlocks(it, n_i, item_rows, mode), ex, keys, int(k), math.ceil(n_q / most))
     w = Window.partitionBy(*keys).orderBy(F.round("score", 6).desc(), F.col("item_idx").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(*keys, F.col("rank").cast("int"), "item_idx", "score")
+
+
+def _scored_by_bounds(q: DataFrame, blocks: ItemBlocks, ex: DataFrame | None, keys: list[str], k: int, query_blocks: int) -> DataFrame:
+    """keys + (item_idx, score) from the blocks that can hold one of a query's best k items."""
+    if ex is not None:
+        # a bestseller may be excluded for a large share of all queries
+        ex = reliable_checkpoint(salted_join(ex, blocks.items.select(F.col("item_idx").alias("_ex"), "_ib"), ["_ex"]))
+
+    def visit(queries: DataFrame) -> DataFrame:
+        # queries with the same best block visit much the same others
+        parts = max(query_blocks // len(blocks.radii), 1)
+        group = F.col("_home") * parts + F.pmod(F.xxhash64(*keys), F.lit(parts))
+        left = reliable_checkpoint(blocks.visits(queries, keys).select(*keys, "_vec", group.cast("int").alias("_qb"), "_ib"))
+        gone = None if ex is None else ex.join(left.select(*keys, "_qb", "_ib"), [*keys, "_ib"])
+        return reliable_checkpoint(_scored(left, gone, blocks.items, keys, k, blocks.mode))
+
+    first = visit(q)
+    reached = first.groupBy(*keys).agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("_least"))
+    rest = q.join(reached, keys, "left").withColumn("_least", F.coalesce("_least", F.lit(float("-inf"))) - ROUNDING)
+    return first.union(visit(rest))

@@ -62,6 +62,14 @@ def seeds(sim: DataFrame) -> DataFrame:
     return sim.filter("is_seed").select("k_pct", "user_idx", "item_idx", "rating")
 
 
+def new_seeds(sim: DataFrame, levels=K_LEVELS) -> DataFrame:
+    """Seed rows (k_pct, user_idx, item_idx, rating), each at its first level only: it stays a seed at all later ones."""
+    before = F.lit(0)
+    for low, high in zip(sorted(levels), sorted(levels)[1:], strict=False):
+        before = F.when(F.col("k_pct") == high, F.floor(F.col("n") * low / F.lit(100))).otherwise(before)
+    return sim.filter(F.col("is_seed") & (F.col("perm_rank") > before)).select("k_pct", "user_idx", "item_idx", "rating")
+
+
 def relevant_truth(sim: DataFrame, threshold: float = RELEVANT_RATING) -> DataFrame:
     """Distinct relevant ground-truth items (k_pct, user_idx, item_idx)."""
     return sim.filter(F.col("is_gt") & (F.col("rating") >= threshold)).select("k_pct", "user_idx", "item_idx").distinct()

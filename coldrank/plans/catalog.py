@@ -15,7 +15,7 @@ import posixpath
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from coldrank.config import SEED
+from coldrank.config import K_LEVELS, SEED
 from coldrank.operators import activity, analysis, catalogue, simulate, split, sweep, vocab
 from coldrank.operators import als as als_ops
 from coldrank.operators import profiles as prof
@@ -149,7 +149,10 @@ def active_user_split(spark, d):
 
 
 def vocab_index(spark, d):
-    return _prepared(spark, d).vocab
+    p = _prepared(spark, d)
+    materialize(p.users, work_dir(spark, d, "vocab_index/user_map"), force=True)
+    materialize(p.item_ids, work_dir(spark, d, "vocab_index/item_map"), force=True)
+    return p.vocab
 
 
 def frequency_index(spark, d):
@@ -157,7 +160,10 @@ def frequency_index(spark, d):
 
 
 def index_interactions(spark, d):
-    return _prepared(spark, d).indexed
+    p = _prepared(spark, d)
+    for part, rows in (("train", p.train), ("test", p.test)):
+        materialize(rows, work_dir(spark, d, f"index_interactions/{part}"), force=True)
+    return p.indexed
 
 
 def vocab_coverage(spark, d):
@@ -254,7 +260,7 @@ def user_mean_profile(spark, d):
 
 def weighted_seed_profile(spark, d):
     p = _prepared(spark, d)
-    return prof.weighted_seed_profile(simulate.seeds(_sim(p)), _vectors(spark, d, p))
+    return prof.weighted_seed_profile(simulate.new_seeds(_sim(p)), _vectors(spark, d, p), K_LEVELS)
 
 
 def user_mean_factor(spark, d):
@@ -264,17 +270,17 @@ def user_mean_factor(spark, d):
 
 def mean_seed_factor(spark, d):
     p = _prepared(spark, d)
-    return prof.mean_seed_factor(simulate.seeds(_sim(p)), _factors(spark, d, p))
+    return prof.mean_seed_factor(simulate.new_seeds(_sim(p)), _factors(spark, d, p), K_LEVELS)
 
 
 def foldin_gram(spark, d):
     p = _prepared(spark, d)
-    return prof.foldin_gram(simulate.seeds(_sim(p)), _factors(spark, d, p))
+    return prof.foldin_gram(simulate.new_seeds(_sim(p)), _factors(spark, d, p), levels=K_LEVELS)
 
 
 def fold_in_user(spark, d):
     p = _prepared(spark, d)
-    return prof.fold_in_user(prof.foldin_gram(simulate.seeds(_sim(p)), _factors(spark, d, p)))
+    return prof.fold_in_user(foldin_gram(spark, d))
 
 
 # --- text-similarity recommender ---------------------------------------------
@@ -288,7 +294,7 @@ def _content(spark, d):
 def content_model_build(spark, d):
     p = _prepared(spark, d)
     _, described = content_plan.content_model_build(spark, d, p.train, p.item_ids,
-                                                    work_dir(spark, d, "content_state"), force=True)
+                                                    work_dir(spark, d, "content_state"))
     return described
 
 

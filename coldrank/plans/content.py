@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldrank.config import TOP_K
+from coldrank.config import K_LEVELS, TOP_K
 from coldrank.operators.evaluation import cold_start_metrics, ranking_metrics
 from coldrank.operators.popularity import item_popularity, recommend_popular
 from coldrank.operators.profiles import item_vector_table, user_mean_profile, weighted_seed_profile
@@ -23,7 +23,7 @@ from coldrank.operators.joins import salted_join
 from coldrank.operators.ranking import dense_index
 from coldrank.operators.scoring import top_k_scores
 from coldrank.operators.popularity import COLD_METRICS_TAIL, POPULARITY_ORDER_CTES
-from coldrank.operators.simulate import COLD_START_CTES, relevant_truth, seeds, user_levels
+from coldrank.operators.simulate import COLD_START_CTES, new_seeds, relevant_truth, seeds, user_levels
 from coldrank.operators.vocab import PREPARED_CTES
 from coldrank.session import reliable_checkpoint
 from coldrank.sources.store import exists, load, materialize
@@ -88,7 +88,7 @@ def fallback_lists(sim: DataFrame, pop: DataFrame, k: int = TOP_K) -> DataFrame:
 def content_cold_topk(sim: DataFrame, state: ContentState, k: int = TOP_K) -> DataFrame:
     """(k_pct, user_idx, rank, item_idx, score) for every evaluated user and level."""
     seed_rows = seeds(sim)
-    profiles = weighted_seed_profile(seed_rows, state.vectors)
+    profiles = weighted_seed_profile(new_seeds(sim), state.vectors, K_LEVELS)
     seeded = top_k_scores(
         profiles, state.vectors, keys=["k_pct", "user_idx"], k=k, exclude=seed_rows,
         mode="item_cosine", query_vec="profile", item_vec="embedding",

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldrank.config import TOP_K
+from coldrank.config import K_LEVELS, TOP_K
 from coldrank.operators.als import als_fit, als_rating_eval, als_warm_ranking_eval
 from coldrank.operators.evaluation import cold_start_metrics
 from coldrank.operators.profiles import fold_in_user, foldin_gram
 from coldrank.operators.scoring import top_k_scores
-from coldrank.operators.simulate import seeds
+from coldrank.operators.simulate import new_seeds, seeds
 from coldrank.plans.content import fallback_lists
 from coldrank.operators.split import active_user_split, split_label
 from coldrank.plans.preprocess import prepare_from_reviews
@@ -24,7 +24,7 @@ from coldrank.session import reliable_checkpoint
 
 def fold_in_vectors(sim: DataFrame, factors: DataFrame) -> DataFrame:
     """(k_pct, user_idx, vec): fold-in vector of every (level, user) with seeds."""
-    return fold_in_user(foldin_gram(seeds(sim), factors))
+    return fold_in_user(foldin_gram(new_seeds(sim), factors, levels=K_LEVELS))
 
 
 def als_cold_topk(sim: DataFrame, factors: DataFrame, pop: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -27,11 +27,11 @@ BROADCAST_ROWS_DEFAULT = 2_000_000
 BROADCAST_BYTES_KEY = "coldrank.broadcastMaxBytes"
 BROADCAST_BYTES_DEFAULT = 256 << 20
 
-# Scoring blocks: rows of queries and items per block pair.
+# Scoring blocks: most rows of queries and items that one task multiplies.
 QUERY_BLOCK_KEY = "coldrank.queryBlockRows"
-QUERY_BLOCK_DEFAULT = 4096
+QUERY_BLOCK_DEFAULT = 65536
 ITEM_BLOCK_KEY = "coldrank.itemBlockRows"
-ITEM_BLOCK_DEFAULT = 8192
+ITEM_BLOCK_DEFAULT = 65536
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:

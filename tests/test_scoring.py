@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldrank.functions.keys import md5_key
 from coldrank.operators.ranking import dense_index, rank_by_hash
-from coldrank.operators.scoring import round_half_up, top_k_scores
+from coldrank.operators.scoring import ItemBlocks, round_half_up, top_k_scores
 
 
 def brute_force(q, items, k, exclude, mode):
@@ -49,6 +49,30 @@ def test_matches_brute_force(spark, mode, blocks):
     assert lists == brute_force(q, items, 10, exclude, mode)
 
 
+@pytest.mark.parametrize("mode", ["dot", "item_cosine", "cosine"])
+def test_bounds_skip_blocks_and_lists_stay_exact(spark, mode):
+    """Books in tight groups: most queries need few of the blocks, and no list changes."""
+    rng = np.random.default_rng(3)
+    groups = rng.normal(size=(12, 8))
+    items = {i: groups[i % 12] + rng.normal(scale=0.02, size=8) for i in range(360)}
+    q = {(0, u): groups[u % 12] + rng.normal(scale=0.1, size=8) for u in range(60)} | {(0, 60): np.zeros(8)}
+    exclude = {((0, u), i) for u in range(60) for i in range(u % 12, 200, 12)}
+    qdf = spark.createDataFrame([(*key, v.tolist()) for key, v in q.items()], "k_pct int, user_idx int, vec array<double>")
+    idf = spark.createDataFrame([(i, v.tolist()) for i, v in items.items()], "item_idx int, vec array<double>")
+    edf = spark.createDataFrame([(*key, i) for key, i in exclude], "k_pct int, user_idx int, item_idx int")
+    got = top_k_scores(qdf, idf, k=10, exclude=edf, mode=mode, item_block_rows=30)
+    lists = {}
+    for r in got.orderBy("k_pct", "user_idx", "rank").collect():
+        lists.setdefault((r.k_pct, r.user_idx), []).append(r.item_idx)
+    assert lists == brute_force(q, items, 10, exclude, mode)
+
+    blocks = ItemBlocks(idf.withColumnRenamed("vec", "_vec"), 360, 30, mode)
+    n = len(blocks.radii)
+    found = top_k_scores(qdf, idf, k=10, mode=mode).filter("rank = 10").select("k_pct", "user_idx", F.col("score").alias("_least"))
+    later = blocks.visits(qdf.withColumnRenamed("vec", "_vec").join(found, ["k_pct", "user_idx"]).filter("user_idx < 60"), ["k_pct", "user_idx"])
+    assert n >= 12 and later.count() < 60 * (n - 1) / 3
+
+
 def test_short_catalogue_returns_fewer(spark):
     qdf = spark.createDataFrame([(0, 1, [1.0])], "k_pct int, user_idx int, vec array<double>")
     idf = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [3.0])], "item_idx int, vec array<double>")
