@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from coldrank.config import K_LEVELS, SEED
-from coldrank.operators import activity, analysis, catalogue, simulate, split, sweep, vocab
+from coldrank.operators import activity, analysis, audit, catalogue, simulate, split, sweep, vocab
 from coldrank.operators import als as als_ops
 from coldrank.operators import profiles as prof
 from coldrank.operators.popularity import item_popularity as _item_popularity
@@ -451,15 +451,26 @@ def item_text_encode(spark, d):
 
 # --- whole benchmarks -------------------------------------------------------------
 
-def paired_model_comparison(spark, d):
+def _all_lists(spark, d):
+    """The cold-start lists of the three models, with the simulation, popularity and book vectors."""
     p, factors, vectors, model = _twotower(spark, d)
     sim, pop = _sim(p), reliable_checkpoint(_item_popularity(p.train, p.item_ids))
     state = content_plan.build_state(p.train, p.item_ids, read_table(spark, d, "text_vectors"))
-    return comparison.paired_comparison({
+    return {
         "als": factor_plan.als_cold_topk(sim, factors, pop),
         "semantic": content_plan.content_cold_topk(sim, state),
         "dropoutnet": tt.twotower_cold_topk(sim, model, factors, tt.twotower_item_repr(model, factors, vectors), pop),
-    }, sim)
+    }, sim, pop, vectors
+
+
+def paired_model_comparison(spark, d):
+    lists, sim, _, _ = _all_lists(spark, d)
+    return comparison.paired_comparison(lists, sim)
+
+
+def recommendation_audit(spark, d):
+    lists, _, pop, vectors = _all_lists(spark, d)
+    return audit.recommendation_audit(lists, pop, vectors)
 
 
 def holdout_benchmark(spark, d):

@@ -9,14 +9,16 @@ per-file count table turns that into a global position.
 
 from __future__ import annotations
 
+import math
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldrank.config import SEED
-from coldrank.session import checked_broadcast
-from coldrank.sources.store import materialize
+from coldrank.session import reliable_checkpoint
+from coldrank.sources.store import exists, load, materialize
 from coldrank.sources.tables import check_schema, read_parquet, read_table, table_path, SCHEMAS
 
 REVIEW_SOURCE_COLUMNS = ("user_id", "parent_asin", "rating", "text")
@@ -39,43 +41,42 @@ def read_meta(spark: SparkSession, data_dir: str, columns=META_SOURCE_COLUMNS) -
     return read_table(spark, data_dir, "book_meta", list(columns))
 
 
-def stored_order_prefix(df_with_position: DataFrame, fraction: float) -> DataFrame:
-    """Rows whose global stored position is below floor(fraction x n).
+def prefix_files(table: DataFrame, fraction: float) -> tuple[list[tuple[str, int]], int]:
+    """The files that hold the first floor(fraction x n) rows, each with the rows before it, and that number of rows.
 
-    df_with_position carries _file and _row (row index within the file). The
-    per-file count table has one row per file, so its broadcast is bounded by
-    the file count, and the window over it runs on that small table only.
+    Row counts come from the files' footers, so no column is read. The driver sees one row for each file of the prefix.
     """
-    per_file = df_with_position.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    ordered = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    offsets = per_file.select(
-        "_file",
-        F.coalesce(F.sum("_rows").over(ordered), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(everything).alias("_total"),
-    )
-    offsets = checked_broadcast(offsets)
-    positioned = df_with_position.join(offsets, "_file").withColumn("_pos", F.col("_offset") + F.col("_row"))
-    return positioned.filter(F.col("_pos") < F.floor(F.col("_total") * F.lit(fraction)))
+    per_file = table.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    per_file = reliable_checkpoint(per_file)
+    total = per_file.agg(F.sum("rows")).first()[0] or 0
+    wanted = math.floor(total * fraction)
+    before = F.coalesce(F.sum("rows").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    first = per_file.select("file", before.alias("before")).filter(F.col("before") < wanted)
+    return [(r.file, r.before) for r in first.orderBy("before").collect()], wanted
 
 
 def review_source_extract(spark: SparkSession, data_dir: str, out_path: str, fraction: float = 0.10,
                           force: bool = False) -> DataFrame:
     """First floor(fraction x n) review rows in stored order, four columns, written once.
 
-    Files are taken in name order, rows in file order. The output is sorted by
-    that position (a range-partitioned distributed sort) so it keeps the order.
+    Files are taken in name order, rows in file order; files after the last wanted row are not read. The output is
+    sorted by that position (a range-partitioned distributed sort) so it keeps the order.
     """
+    if not force and exists(spark, out_path):
+        return load(spark, out_path)
     path = table_path(data_dir, "book_reviews")
     raw = read_parquet(spark, path)
     check_schema(raw, SCHEMAS["book_reviews"], path, list(REVIEW_SOURCE_COLUMNS))
-    with_pos = raw.select(
-        *REVIEW_SOURCE_COLUMNS,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
+    files, wanted = prefix_files(raw, fraction)
+    if not files:
+        return materialize(raw.select(*REVIEW_SOURCE_COLUMNS).limit(0), out_path, force=True)
+    starts = F.broadcast(spark.createDataFrame(files, "_file string, _before long"))
+    # file names in metadata are encoded as in a URI
+    rows = spark.read.schema(raw.schema).parquet(*[unquote(name) for name, _ in files]).select(
+        *REVIEW_SOURCE_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"),
     )
-    prefix = stored_order_prefix(with_pos, fraction).orderBy("_pos").select(*REVIEW_SOURCE_COLUMNS)
-    return materialize(prefix, out_path, force=force)
+    prefix = rows.join(starts, "_file").withColumn("_pos", F.col("_before") + F.col("_row")).filter(F.col("_pos") < wanted)
+    return materialize(prefix.orderBy("_pos").select(*REVIEW_SOURCE_COLUMNS), out_path, force=True)
 
 
 def hash_sample_mask(columns, fraction: float, seed: int = SEED):

@@ -37,6 +37,18 @@ def test_review_extract_is_stored_order_prefix(spark, folder, scratch_dir):
     assert again.count() == got.count()
 
 
+def test_review_extract_reads_only_the_first_files(spark, sf001, scratch_dir):
+    folder = os.path.join(scratch_dir, "a b%20c")
+    reviews = read_table(spark, sf001, "book_reviews").repartition(20).cache()
+    reviews.write.parquet(os.path.join(folder, "book_reviews.parquet"))
+    n = reviews.count()
+    files, wanted = R.prefix_files(spark.read.parquet(os.path.join(folder, "book_reviews.parquet")), 0.12)
+    assert wanted == int(n * 0.12) and len(files) == 3 and files[0][1] == 0
+    assert R.review_source_extract(spark, folder, os.path.join(scratch_dir, "part"), 0.12).count() == wanted
+    assert R.review_source_extract(spark, folder, os.path.join(scratch_dir, "none"), 0.0).count() == 0
+    reviews.unpersist()
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_review_sample(spark, folder):
     d = os.path.join(data_root(), folder)
