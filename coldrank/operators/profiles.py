@@ -9,9 +9,6 @@ user with millions of rows sends one vector per task to the shuffle.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,25 +47,6 @@ def item_vector_table(item_ids: DataFrame, text_vectors: DataFrame) -> DataFrame
     return out.select("item_idx", "embedding", l2_norm("embedding").alias("norm"), "has_vector")
 
 
-def item_text_vectors(items: DataFrame, item_ids: DataFrame, dim: int = 384) -> DataFrame:
-    """(item_idx, embedding, has_text): a unit vector of the words of each indexed book's text, zeros without any.
-
-    Words are hashed to dim places and weigh more the fewer books have them, so that texts with
-    rare words in common are close. items: (item_idx, text); repeated rows of a book count once.
-    """
-    texts = item_ids.select("item_idx").join(items.select("item_idx", "text").dropDuplicates(["item_idx"]), "item_idx", "left")
-    # upper case first: some letters have two lower-case forms
-    words = F.regexp_extract_all(F.lower(F.upper(F.coalesce("text", F.lit("")))), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
-    counted = HashingTF(numFeatures=dim, inputCol="_words", outputCol="_tf").transform(
-        texts.select(F.col("item_idx").cast("int"), words.alias("_words"))
-    )
-    rarity = IDF(inputCol="_tf", outputCol="_idf").fit(counted).idf
-    weights = Vectors.dense(1.0 + rarity.toArray())
-    weighed = ElementwiseProduct(scalingVec=weights, inputCol="_tf", outputCol="_weighed").transform(counted)
-    unit_length = Normalizer(inputCol="_weighed", outputCol="_unit").transform(weighed)
-    return unit_length.select("item_idx", vector_to_array("_unit", "float32").alias("embedding"), (F.size("_words") > 0).alias("has_text"))
-
-
 def item_factor_table(item_ids: DataFrame, item_factors: DataFrame) -> DataFrame:
     """(item_idx, features): given latent factors per indexed book, zeros when absent."""
     d = vector_length(item_factors, "features")

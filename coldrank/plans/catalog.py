@@ -23,6 +23,7 @@ from coldrank.operators.popularity import item_popularity as _item_popularity
 from coldrank.operators.popularity import recommend_popular
 from coldrank.operators.popularity import popularity_topk as _popularity_topk
 from coldrank.operators.evaluation import cold_start_metrics
+from coldrank.operators.text_vectors import item_text_vectors
 from coldrank.plans import analysis as analysis_plan
 from coldrank.plans import benchmark as bench_plan
 from coldrank.plans import comparison
@@ -446,7 +447,7 @@ def new_book_topk(spark, d):
 
 def item_text_encode(spark, d):
     p = _prepared(spark, d, with_items=True)
-    return materialize(prof.item_text_vectors(p.items, p.item_ids), work_dir(spark, d, "item_text_encode"))
+    return materialize(item_text_vectors(p.items, p.item_ids), work_dir(spark, d, "item_text_encode"))
 
 
 # --- whole benchmarks -------------------------------------------------------------

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from coldrank.operators.profiles import item_text_vectors
+from coldrank.operators.text_vectors import item_text_vectors
 from coldrank.operators.twotower import fit_two_tower, flatten
 from coldrank.plans.comparison import paired_comparison
 from coldrank.plans.content import new_book_topk
@@ -87,6 +87,21 @@ def test_text_vectors_ignore_case_and_are_close_for_close_texts(spark):
     assert all(abs(np.linalg.norm(v[i]) - rows[i].has_text) < 1e-5 for i in range(7))
 
 
+def test_texts_on_one_subject_are_close_without_a_common_word(spark):
+    """Made-up texts of six words each, from twenty words a subject."""
+    draw = np.random.default_rng(2)
+    texts = [{f"s{i % 5}w{w}" for w in draw.choice(20, 6, replace=False)} for i in range(400)]
+    items = spark.createDataFrame([(i, " ".join(sorted(t))) for i, t in enumerate(texts)], "item_idx int, text string")
+    found = {r.item_idx: r.embedding for r in item_text_vectors(items, items).collect()}
+    again = {r.item_idx: r.embedding for r in item_text_vectors(items.orderBy(-items.item_idx).repartition(5), items).collect()}
+    assert found == again
+    v = np.array([found[i] for i in range(400)])
+    alike = v @ v.T
+    apart = [(i, j) for i in range(400) for j in range(i) if not texts[i] & texts[j]]
+    same, other = ([alike[i, j] for i, j in apart if (i % 5 == j % 5) == one] for one in (True, False))
+    assert np.mean(same) > np.mean(other) + 0.15 and np.median(same) > np.quantile(other, 0.95)
+
+
 def test_paired_comparison_by_hand(spark):
     sim = spark.createDataFrame(
         [(50, u, s, 5.0, s == 9, s != 9) for u in (1, 2) for s in (1, 2, 9)] + [(0, 1, 1, 5.0, False, True)],
