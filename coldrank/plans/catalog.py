@@ -445,6 +445,11 @@ def new_book_topk(spark, d):
     return lists.select("user_id", "rank", "parent_asin", "score")
 
 
+def catalogue_text_topk(spark, d):
+    p = _prepared(spark, d)
+    return content_plan.catalogue_text_topk(p.train, p.users, review_src.read_meta(spark, d))
+
+
 def item_text_encode(spark, d):
     p = _prepared(spark, d, with_items=True)
     return materialize(item_text_vectors(p.items, p.item_ids), work_dir(spark, d, "item_text_encode"))

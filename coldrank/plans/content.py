@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldrank.config import K_LEVELS, TOP_K
+from coldrank.functions.vectors import as_doubles
+from coldrank.operators.catalogue import item_text_clean
 from coldrank.operators.evaluation import cold_start_metrics, ranking_metrics
 from coldrank.operators.popularity import item_popularity, recommend_popular
 from coldrank.operators.profiles import item_vector_table, user_mean_profile, weighted_seed_profile
 from coldrank.operators.joins import salted_join
 from coldrank.operators.ranking import dense_index
 from coldrank.operators.scoring import top_k_scores
+from coldrank.operators.text_vectors import item_text_vectors
 from coldrank.operators.popularity import COLD_METRICS_TAIL, POPULARITY_ORDER_CTES
 from coldrank.operators.simulate import COLD_START_CTES, new_seeds, relevant_truth, seeds, user_levels
 from coldrank.operators.vocab import PREPARED_CTES
@@ -134,6 +137,23 @@ def new_book_topk(profiles: DataFrame, text_vectors: DataFrame, reviews: DataFra
     return named.join(profiles.select("user_id", "user_idx"), "user_idx").select("user_id", "user_idx", "rank", "parent_asin", "score")
 
 
+def catalogue_text_topk(train: DataFrame, users: DataFrame, meta: DataFrame, k: int = TOP_K) -> DataFrame:
+    """(user_id, rank, parent_asin, score): catalogue books whose texts are closest to those of a user's training rows.
+
+    Vectors are fitted on the catalogue's own texts, so books without reviews or a delivered vector are found too.
+    train: (user_idx, parent_asin); users: (user_id, user_idx). Ties go by parent_asin.
+    """
+    texts = item_text_clean(meta).dropDuplicates(["parent_asin"])
+    books = reliable_checkpoint(dense_index(texts, ["parent_asin"], "item_idx"))
+    encoded = item_text_vectors(books, books).filter("has_text")
+    encoded = reliable_checkpoint(encoded.select("item_idx", as_doubles("embedding").alias("embedding"), F.lit(True).alias("has_vector")))
+    read = reliable_checkpoint(salted_join(train.select("user_idx", "parent_asin"), books.select("parent_asin", "item_idx"), ["parent_asin"]))
+    lists = top_k_scores(user_mean_profile(read, encoded), encoded, keys=["user_idx"], k=k, exclude=read.select("user_idx", "item_idx").distinct(),
+                         mode="cosine", query_vec="profile", item_vec="embedding")
+    named = salted_join(lists, books.select(F.col("item_idx").cast("int"), "parent_asin"), ["item_idx"])
+    return named.join(users, "user_idx").select("user_id", "rank", "parent_asin", "score")
+
+
 def content_holdout_eval(test: DataFrame, lists: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row: precision, recall and hit rate at k over users with test rows and a list."""
     truth = test.select("user_idx", "item_idx").distinct()

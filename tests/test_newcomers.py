@@ -11,7 +11,7 @@ import pytest
 from coldrank.operators.text_vectors import item_text_vectors
 from coldrank.operators.twotower import fit_two_tower, flatten
 from coldrank.plans.comparison import paired_comparison
-from coldrank.plans.content import new_book_topk
+from coldrank.plans.content import catalogue_text_topk, new_book_topk
 from coldrank.plans.newcomers import factor_lists, newcomers, text_lists
 from coldrank.sources.tables import DELIVERY_SCHEMA
 from coldrank.streaming.deliveries import good_deliveries, validate_deliveries, validated_deliveries
@@ -102,6 +102,24 @@ def test_texts_on_one_subject_are_close_without_a_common_word(spark):
     assert np.mean(same) > np.mean(other) + 0.15 and np.median(same) > np.quantile(other, 0.95)
 
 
+def test_catalogue_lists_by_text(spark):
+    """Made-up catalogue: readers of sea books get sea books, also ones without reviews, and none they have read."""
+    words = {"sea": "ship storm sailor harbour wave", "bread": "flour oven crust yeast dough"}
+    meta = [(f"{kind}{i}", f"{words[kind]} {kind} {i % 4}", None) for kind in words for i in range(16)]
+    meta = spark.createDataFrame([*meta, meta[0], ("none", None, None), ("dots", "...", None)], "parent_asin string, title string, description array<string>")
+    read = [(0, "sea0"), (0, "sea0"), (0, "sea1"), (1, "bread3"), (2, "none"), (2, "unknown"), (3, "sea2"), (3, "dots")]
+    train = spark.createDataFrame(read, "user_idx int, parent_asin string")
+    users = spark.createDataFrame([(f"u{i}", i) for i in range(5)], "user_id string, user_idx int")
+    lists = {}
+    for r in catalogue_text_topk(train, users, meta).orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append((r.parent_asin, round(r.score, 6)))
+    assert set(lists) == {"u0", "u1", "u3"} and all(len(set(found)) == 10 for found in lists.values())
+    for user, kind, seen in (("u0", "sea", {"sea0", "sea1"}), ("u1", "bread", {"bread3"}), ("u3", "sea", {"sea2"})):
+        books = [book for book, _ in lists[user]]
+        assert all(book.startswith(kind) for book in books) and not seen & set(books)
+        assert lists[user] == sorted(lists[user], key=lambda found: (-found[1], found[0]))
+
+
 def test_paired_comparison_by_hand(spark):
     sim = spark.createDataFrame(
         [(50, u, s, 5.0, s == 9, s != 9) for u in (1, 2) for s in (1, 2, 9)] + [(0, 1, 1, 5.0, False, True)],
