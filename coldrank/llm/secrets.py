@@ -2,8 +2,9 @@
 
 Each text starts a worklist. Every layer on it is scanned with the patterns and
 searched for encodings; what they decode to is a new layer, until none is left.
-A layer that was seen before at the same place of the text is not taken again, so
-texts that decode to themselves end. Secrets found in a layer are mapped back to
+Layers are decoded one at a time and inner ones first, so memory holds one block for
+each level, however much a text unpacks to. A layer that was seen before at the same
+place of the text is not taken again, so texts that decode to themselves end. Secrets found in a layer are mapped back to
 the characters of the text that encode them.
 
 A document is handled in one task from its own row alone: nothing is shuffled.
@@ -13,6 +14,7 @@ Null texts are empty. Extra columns of the input pass through redact() unchanged
 from __future__ import annotations
 
 import binascii
+import bz2
 import hashlib
 import re
 import zlib
@@ -35,6 +37,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Escapes of escapes (%2541, \u0041) are resolved at once, so depth costs no further passes.
 PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE = re.compile(r"\\(?:u005[cC])*u([0-9A-Fa-f]{4})")
+# Single characters: \x3d, \u{3d}, &#61; and &#x3d;
+REFERENCE = re.compile(r"(?:\\x(?=[0-9A-Fa-f]{2})|\\u\{(?=[0-9A-Fa-f]{1,6}\})|&#[xX](?=[0-9A-Fa-f]{1,6};))([0-9A-Fa-f]{1,6})[};]?|&#([0-9]{1,7});")
 # The shortest secret, an assignment of 12 characters, has 16 in base64.
 # Encoders wrap long runs: more lines may follow, the last of any length. A line of dashes ends a PEM block.
 LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}+")
@@ -45,6 +49,9 @@ BASE64 = re.compile(
 FULL_LINE = re.compile(rb"[A-Za-z0-9+/_-]{16}\r?\Z")
 URL_SAFE = str.maketrans("-_", "+/")
 
+# How base64 of compressed data begins.
+PACKED = re.compile("H4sI|eJ|eN|eA|eF|Qlpo")
+
 # Compressed layers are unpacked and scanned in blocks of about this many bytes.
 BLOCK_BYTES = 16 << 20
 # Compressed bytes that are unpacked at once.
@@ -137,17 +144,56 @@ def _unescaped(layer: _Layer, pattern: re.Pattern, byte_wise: bool) -> _Layer |
     return _Layer("".join(out), layer, pieces, None)
 
 
+def _referenced(layer: _Layer) -> _Layer | None:
+    """The layer with references to single characters replaced, or None if it has none."""
+    out: list[str] = []
+    pieces: list[tuple[int, int, int]] = []
+    here = there = 0
+    for m in REFERENCE.finditer(layer.text):
+        # \x has two digits, whatever follows them
+        digits, end = (m[1][:2], m.start() + 4) if m[0][1] == "x" else (m[1], m.end())
+        code = int(digits, 16) if digits else int(m[2])
+        if code > 0x10FFFF or 0xD800 <= code < 0xE000:
+            continue
+        if m.start() > there:
+            pieces.append((here, there, 1))
+            out.append(layer.text[there : m.start()])
+            here += m.start() - there
+        pieces.append((here, m.start(), end - m.start()))
+        out.append(chr(code))
+        here, there = here + 1, end
+    if not out:
+        return None
+    if there < len(layer.text):
+        pieces.append((here, there, 1))
+        out.append(layer.text[there:])
+    return _Layer("".join(out), layer, pieces, None)
+
+
 def _looks_packed(data: bytes) -> bool:
-    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) >= 7 and int.from_bytes(data[:2], "big") % 31 == 0)
+    return data[:3] == b"BZh" or data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) >= 7 and int.from_bytes(data[:2], "big") % 31 == 0)
 
 
 def _members(data: bytes) -> Iterator[tuple[bytes, bytes]]:
-    """What the gzip or zlib members at the start of data hold, in parts, each with b"".
+    """What the gzip, zlib or bzip2 members at the start of data hold, in parts, each with b"".
 
     The last pair has the data from the first member on that is broken, cut off or only looks like one.
     """
     at = 0
     while _looks_packed(data[at : at + 7]):
+        if data[at : at + 3] == b"BZh":
+            start, packed = at, bz2.BZ2Decompressor()
+            try:
+                yield packed.decompress(data[at:], BLOCK_BYTES), b""
+                while not packed.eof and not packed.needs_input:
+                    yield packed.decompress(b"", BLOCK_BYTES), b""
+            except OSError:
+                pass
+            if not packed.eof:
+                yield b"", data[start:]
+                return
+            at = len(data) - len(packed.unused_data)
+            continue
         engine, start = zlib.decompressobj(wbits=47), at
         while not engine.eof:
             step, before = data[at : at + STEP_BYTES], engine.copy()
@@ -180,7 +226,7 @@ def _last_line_end(data: bytearray, start: int) -> int:
 
 
 def _blocks(data: bytes, seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
-    """data, or what it holds if it is gzip or zlib data, however often that is nested (but for data that hold themselves).
+    """data, or what it holds if it is compressed, however often that is nested (but for data that hold themselves).
 
     Secrets never cross a line end, and of encodings only wrapped base64 does, so large layers come in blocks of
     whole lines that end outside such runs. Broken data
@@ -237,44 +283,69 @@ def _runs(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
 
 def _unpacked(layer: _Layer) -> Iterator[_Layer]:
     """What the base64 runs of a layer hold. Bytes that are no text are replaced, so they hide nothing beside them."""
-    for run, span in _runs(layer.text):
-        run = run.rstrip("=")
-        if len(run) % 4 == 1:
-            run = run[:-1]
-        try:
-            data = binascii.a2b_base64(run.translate(URL_SAFE) + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        for block in _blocks(data):
-            if block:
-                yield _Layer(block.decode("utf-8", "replace"), layer, [], span)
+    for run, (first, last) in _runs(layer.text):
+        yield from _decoded_run(run, layer, (first, last))
+        # other characters of the alphabet may stand before the code: it starts in one of four places in a group,
+        # and compressed data have to be met at their first character
+        starts = {1, 2, 3} | ({m.end() for m in re.finditer("[/_-]", run[:-16])} if "\n" not in layer.text[first:last] else set())
+        for start in sorted(starts):
+            if start < 4 or PACKED.match(run, start):
+                yield from _decoded_run(run[start:], layer, (first + start, last))
+
+
+def _decoded_run(run: str, layer: _Layer, span: tuple[int, int]) -> Iterator[_Layer]:
+    run = run.rstrip("=")
+    if len(run) % 4 == 1:
+        run = run[:-1]
+    try:
+        data = binascii.a2b_base64(run.translate(URL_SAFE) + "=" * (-len(run) % 4))
+    except binascii.Error:
+        return
+    for block in _blocks(data):
+        if block:
+            text = block.decode("utf-8", "replace")
+            yield _Layer(text, layer, [], span)
+            if "\0" in text:  # letters of two bytes each
+                yield _Layer(text.replace("\0", ""), layer, [], span)
+
+
+def _inner(layer: _Layer) -> Iterator[_Layer]:
+    """All layers that a layer decodes to, each made when it is asked for."""
+    yield from _unpacked(layer)
+    if "%" in layer.text and (plain := _unescaped(layer, PERCENT, True)):
+        yield plain
+        if "+" in plain.text:  # a blank in forms
+            yield _Layer(plain.text.replace("+", " "), plain, [(0, 0, 1)], None)
+    if "\\u" in layer.text and (plain := _unescaped(layer, UNICODE, False)):
+        yield plain
+    if ("\\" in layer.text or "&#" in layer.text) and (plain := _referenced(layer)):
+        yield plain
 
 
 def all_spans(text: str, base: list[Span] | None = None) -> list[Span]:
     """The secrets of a text and of every layer decoded from it, as spans of the text."""
     found = set(base_spans(text) if base is None else base)
-    todo, seen = [_Layer(text, None, [], None)], {(text, (0, len(text)))}
+    root = _Layer(text, None, [], None)
+    todo, seen = [_inner(root)], {_name(root)}
     while todo:
-        layer = todo.pop()
-        if layer.parent is not None:
+        layer = next(todo[-1], None)
+        if layer is None:
+            todo.pop()
+        elif (name := _name(layer)) not in seen:  # the same secret can be encoded at several places
+            seen.add(name)
             for start, kind, end in base_spans(layer.text):
                 start, end = layer.origin(start, end)
                 found.add((start, kind, end))
-        new = list(_unpacked(layer))
-        if "%" in layer.text:
-            new.append(_unescaped(layer, PERCENT, True))
-        if "\\u" in layer.text:
-            new.append(_unescaped(layer, UNICODE, False))
-        for x in new:
-            if x is None:
-                continue
-            key = (x.text, x.origin(0, len(x.text)))  # the same secret can be encoded at several places
-            if key not in seen:
-                seen.add(key)
-                todo.append(x)
+            todo.append(_inner(layer))
     return sorted(found)
 
 
+def _name(layer: _Layer) -> tuple[bytes, tuple[int, int]]:
+    """A digest of a layer's text, and where it lies in the original."""
+    digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+    return digest, layer.origin(0, max(len(layer.text), 1))
+
+
 def written(spans: list[Span]) -> str:
     """Spans as kind:start:end, joined by commas."""
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
