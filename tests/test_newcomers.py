@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from coldrank.operators.text_vectors import item_text_vectors
-from coldrank.operators.twotower import fit_two_tower, flatten
+from coldrank.operators import twotower
+from coldrank.operators.twotower import fit_two_tower, flatten, user_parts
 from coldrank.plans.comparison import paired_comparison
 from coldrank.plans.content import catalogue_text_topk, new_book_topk
 from coldrank.plans.newcomers import factor_lists, newcomers, text_lists
@@ -152,3 +153,17 @@ def test_two_tower_fit_is_the_same_without_broadcast(spark):
     finally:
         spark.conf.unset("coldrank.broadcastMaxBytes")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_of_a_busy_user_travel_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(twotower, "PART_ROWS", 10)
+    rows = [(1, i, 4.0) for i in range(60)] + [(1, 7, 4.0), (2, 3, 1.0), (3, 3, None)]
+    train = spark.createDataFrame(rows, "user_idx int, item_idx int, rating double")
+    pref = spark.createDataFrame([(1, [1.0, 2.0])], "user_idx int, features array<double>")
+    mean = spark.createDataFrame([(2, [3.0, 4.0])], "user_idx int, mean_factor array<double>")
+    parts = user_parts(train, pref, mean, 2).collect()
+    assert {(p.user_idx, tuple(p.user)) for p in parts} == {(1, (1, 2, 0, 0)), (2, (0, 0, 3, 4)), (3, (0, 0, 0, 0))}
+    busy = [p for p in parts if p.user_idx == 1]
+    assert 1 < len(busy) <= 6 and max(len(p.rows) for p in busy) < 30
+    found = [(p.user_idx, r.item_idx, r.rating) for p in parts for r in p.rows for _ in range(r.times)]
+    assert sorted(found, key=str) == sorted(rows, key=str)
