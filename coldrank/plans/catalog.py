@@ -31,6 +31,7 @@ from coldrank.plans import content as content_plan
 from coldrank.plans import evaluation as eval_plan
 from coldrank.plans import factor as factor_plan
 from coldrank.plans import newcomers as new
+from coldrank.plans import own, refresh, tuning
 from coldrank.plans import preprocess as prep
 from coldrank.plans import twotower as tt
 from coldrank.session import reliable_checkpoint, shared_path
@@ -196,6 +197,11 @@ def user_history_lists(spark, d):
     return activity.user_history_lists(_prepared(spark, d).indexed)
 
 
+def delivery_refresh_job(spark, d):
+    deliveries_table = read_table(spark, d, "review_deliveries")
+    return refresh.delivery_refresh_job(_reviews(spark, d), deliveries_table, work_dir(spark, d, "delivery_refresh"))
+
+
 # --- cold-start simulation ----------------------------------------------------
 
 def cold_start_simulation(spark, d):
@@ -383,6 +389,11 @@ def ratio_sweep_item_mean(spark, d):
     return sweep.item_mean_sweep(split.active_user_split(_reviews(spark, d)))
 
 
+def factor_model_tuning(spark, d):
+    p = _prepared(spark, d)
+    return tuning.tune_factor_model(p.train, p.test, posixpath.join(work_dir(spark, d, "factor_model_tuning"), "model"))
+
+
 # --- hybrid two-tower recommender ---------------------------------------------
 
 def twotower_examples(spark, d):
@@ -469,6 +480,12 @@ def _all_lists(spark, d):
     }, sim, pop, vectors
 
 
+def own_recommender_eval(spark, d):
+    p = _prepared(spark, d)
+    pop = reliable_checkpoint(_item_popularity(p.train, p.item_ids))
+    return own.evaluate_recommender(own.also_reviewed, "also_reviewed", _sim(p), p.train, pop)
+
+
 def paired_model_comparison(spark, d):
     lists, sim, _, _ = _all_lists(spark, d)
     return comparison.paired_comparison(lists, sim)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SUCCESS = "_SUCCESS"
 # Names the inputs and settings that a finished stage was made from; Spark's readers skip it.
 _MANIFEST = "_manifest"
+_UNFINISHED = "unfinished"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,6 +81,11 @@ def _write_manifest(spark: SparkSession, folder: str, text: str) -> None:
     stream.close()
 
 
+def finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a stage has written all its outputs below folder."""
+    return _manifest(spark, folder) not in (None, _UNFINISHED)
+
+
 def run_stage(spark: SparkSession, folder: str, made_from: str, build: Callable[[], object], force: bool = False) -> bool:
     """Call build, which writes all outputs of a stage below folder, unless they are there and made from the same inputs.
 
@@ -88,7 +94,7 @@ def run_stage(spark: SparkSession, folder: str, made_from: str, build: Callable[
     """
     if not force and _manifest(spark, folder) == made_from:
         return False
-    _write_manifest(spark, folder, "unfinished")
+    _write_manifest(spark, folder, _UNFINISHED)
     build()
     _write_manifest(spark, folder, made_from)
     return True

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("book_reviews", "book_meta", "text_vectors", "item_factors", "eval_runs")
+TABLES = ("book_reviews", "book_meta", "text_vectors", "item_factors", "eval_runs", "review_deliveries")
 
 
 def data_root() -> str:
