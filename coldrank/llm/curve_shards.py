@@ -1,6 +1,6 @@
 """Cut a table into shards along a Hilbert curve, so that files can be pruned by several columns.
 
-Each column is quantised by its own quantiles, the cells of a row are turned
+Each column is quantised by its own quantiles (strings by those of their distinct whole values), the cells of a row are turned
 into its position on a Hilbert curve, and the rows, sorted by that position, are
 cut into runs of equal row counts. Neighbours on the curve are neighbours in
 every dimension, so each shard covers a small range of each column and a filter
@@ -82,12 +82,27 @@ def curve_index(cells: list[Column], bits: int = CELL_BITS) -> Column:
     return F.aggregate(F.lit(list(range(bits - 1, -1, -1))), start, step, lambda end: end["index"])
 
 
-def _number(column: str, kind: str) -> Column:
-    """A number that orders the values of a column as the column does (strings by their first seven bytes)."""
-    if kind == "string":
-        head = F.substring(F.hex(F.col(column).cast("binary")), 1, 14)
-        return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _cuts(rows: DataFrame, by: list[str], cells: int) -> dict[str, list]:
+    """For each column, the cells - 1 values that divide its range, in order; none for a column of nulls.
+
+    Numbers are divided into equal counts of rows. Strings are divided into equal counts of distinct values by a
+    distributed sort of those, so values that begin alike are told apart, however long the common start.
+    """
+    kinds = dict(rows.dtypes)
+    numbers = [c for c in by if kinds[c] != "string"]
+    cuts = dict.fromkeys(by, [])
+    if numbers:
+        steps = [i / cells for i in range(1, cells)]
+        found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), steps, 10_000).alias(f"q{i}") for i, c in enumerate(numbers)]).first()
+        cuts |= {c: cut or [] for c, cut in zip(numbers, found, strict=True)}
+    for c in by:
+        if kinds[c] == "string":
+            values = dense_index(rows.select(F.col(c).alias("value")).filter("value IS NOT NULL").distinct(), ["value"], "at")
+            n = values.count()
+            wanted = [-(-i * n // cells) - 1 for i in range(1, cells)]  # the last value of each cell
+            chosen = {r["at"]: r["value"] for r in values.filter(F.col("at").isin(wanted)).collect()}  # fewer than cells
+            cuts[c] = [chosen[at] for at in wanted] if n else []
+    return cuts
 
 
 def place(rows: DataFrame, by: list[str], shards: int = SHARDS, tie: tuple[str, ...] = (), bits: int = CELL_BITS) -> DataFrame:
@@ -97,23 +112,22 @@ def place(rows: DataFrame, by: list[str], shards: int = SHARDS, tie: tuple[str,
     one at most, and slot numbers a shard's rows from 0. Equal rows, rows with
     nulls (a null lies in the first cell) and an empty table need no special
     care. The quantiles, 2^bits - 1 for each column, are all that the driver sees.
+    Columns of rows that are named curve, shard or slot are replaced; all others are kept.
     """
-    kinds = dict(rows.dtypes)
-    values = {c: _number(c, kinds[c]) for c in by}
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(*[F.percentile_approx(value, steps, 10_000).alias(f"q{i}") for i, value in enumerate(values.values())]).first()
-    cells = [
-        F.coalesce(F.size(F.filter(F.lit(list(cut)), lambda q, v=value: q < v)), F.lit(0)) if cut else F.lit(0)
-        for value, cut in zip(values.values(), cuts, strict=True)
-    ]
+
+    def cell(column: str, cuts: list) -> Column:
+        below = F.filter(F.lit(cuts), lambda cut: cut < F.col(column))
+        return F.coalesce(F.size(below), F.lit(0)) if cuts else F.lit(0)
+
+    cells = [cell(column, cuts) for column, cuts in _cuts(rows, by, 1 << bits).items()]
     staged = rows.withColumns({f"_cell{i}": F.greatest(cell, F.lit(0)) for i, cell in enumerate(cells)})
     staged = staged.withColumn("curve", curve_index([F.col(f"_cell{i}") for i in range(len(by))], bits))
     staged = staged.drop(*[f"_cell{i}" for i in range(len(by))])
-    ordered = dense_index(staged, ["curve", *tie], "_at")
+    ordered = dense_index(staged, ["curve", *tie], "_curve_at")
     total = max(ordered.count(), 1)
-    shard = F.expr(f"int((_at * {shards}) div {total})")
+    shard = F.expr(f"int((_curve_at * {shards}) div {total})")
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return ordered.withColumn("shard", shard).withColumn("slot", F.col("_at") - first).drop("_at")
+    return ordered.withColumn("shard", shard).withColumn("slot", F.col("_curve_at") - first).drop("_curve_at")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
