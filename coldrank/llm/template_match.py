@@ -15,6 +15,10 @@ literal words in all, is one window. What has still fewer would match any text.
 Every item is also searched for by its plain words in any letter case, as a copy in
 capitals or without them has another template. Either search is enough.
 
+Items that differ only in their values, with equal values in the same places, are one template. Documents are
+matched with templates, so a benchmark made from a few forms gives a row for each document and form, not one for
+each document and item. classes() says which items share a template.
+
 An item counts as contained when at least `min_share` of its windows occur in the
 document with consistent values in one occurrence. Items with fewer than five words are one
 window of their own length. Null and empty texts match nothing.
@@ -106,8 +110,26 @@ def _windows(table: DataFrame, key: str, width: int, forms: list[bool]) -> DataF
     return hashed.select(key, "_each", F.posexplode_outer("_hashes").alias("_at", "hash"))
 
 
+def classes(items: DataFrame) -> DataFrame:
+    """(item_id, text, template): items with one template are the same question with other values.
+
+    The template is a hash of the literal words and, in place of each value, its kind and where it first occurred.
+    Items without a word have none and are left out.
+    """
+    texts = items.select("text").distinct().select(F.md5("text").alias("_key"), F.posexplode(_tokens(F.col("text"))).alias("_at", "_word"))
+    first = F.min("_at").over(Window.partitionBy("_key", "_word")).cast("string")
+    word = F.col("_word")
+    form = F.when(_is_typed(word), F.concat(_typed(word, F.lit("")), first)).otherwise(F.lower(word))
+    formed = texts.select("_key", F.struct("_at", form.alias("form")).alias("_form"))
+    hashed = formed.groupBy("_key").agg(F.xxhash64(F.array_sort(F.collect_list("_form"))).alias("template"))
+    return items.withColumn("_key", F.md5("text")).join(hashed, "_key").select("item_id", "text", "template")
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
-    """items with their tokens, once for each form: window width, and the positions of windows that say enough."""
+    """Templates (as item_id) with the tokens of their texts, once for each form: window width, positions of windows that say enough.
+
+    All texts of a template have the same typed windows, so these are taken from one.
+    """
     staged = items.withColumn("_tokens", _tokens(F.col("text"))).filter(F.size("_tokens") > 0)
     staged = staged.withColumn("width", F.least(F.size("_tokens"), F.lit(WINDOW)))
     starts = F.sequence(F.lit(0), F.size("_tokens") - F.col("width"))
@@ -122,6 +144,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     width = F.coalesce(F.greatest(F.array_min(F.filter(spans, lambda x: x.isNotNull())), F.col("width")), F.col("width"))
     enough = F.size("_literal") >= LEAST_LITERALS
     staged = staged.withColumn("width", F.when(enough, width).when(whole, n_tokens)).filter("width IS NOT NULL")
+    staged = staged.withColumn("_first", F.row_number().over(Window.partitionBy("item_id").orderBy("text"))).filter("_first = 1").drop("_first")
     # a window says enough if it holds a literal word and the last of the fewest that must follow
     last = F.least(F.lit(LEAST_LITERALS), F.size("_literal"))
     runs = F.zip_with("_literal", F.slice("_literal", last, n_tokens), lambda a, b: F.when(
@@ -136,13 +159,15 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc_id: str = "doc_id",
             item_id: str = "item_id", text: str = "text") -> DataFrame:
-    """One row per document and item it contains: share of windows found, consistent values.
+    """One row per document and template it contains: share of windows found, consistent values.
 
-    A repeated item or document id counts as one text that has the windows of all its rows.
+    item_id is the smallest id of the template's items, n_items their number. A repeated document id counts as one text
+    that has the windows of all its rows; of a repeated item id, each text is an item.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter("doc_id IS NOT NULL")
     items = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).filter("item_id IS NOT NULL").distinct()
-    items = reliable_checkpoint(_item_windows(items))
+    members = reliable_checkpoint(classes(items))
+    items = reliable_checkpoint(_item_windows(members.select(F.col("template").alias("item_id"), "text").distinct()))
     hits = None
     # widths are at most WINDOW, so these are a few passes at most, and one for ordinary benchmarks
     passes: dict[int, list[bool]] = {}
@@ -154,7 +179,7 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
             own = items.filter((F.col("width") == width) & (F.col("typed") == typed))
             telling = own.select("item_id", F.explode("telling").alias("_at")).distinct()
             part = _windows(own, "item_id", width, [typed]).join(telling, ["item_id", "_at"])
-            part = part.select("item_id", F.col("_at").alias("item_at"), "hash", F.lit(typed).alias("typed"))
+            part = part.select("item_id", F.col("_at").alias("item_at"), "hash", F.lit(typed).alias("typed")).distinct()
             wanted = part if wanted is None else wanted.union(part)
         second = F.col("_at") >= F.col("_each")
         found = _windows(docs, "doc_id", width, forms).join(checked_broadcast(wanted), "hash")
@@ -163,10 +188,10 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
         )
         hits = found if hits is None else hits.union(found)
     if hits is None:
-        return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, share double, consistent double")
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, n_items bigint, share double, consistent double")
     hits = reliable_checkpoint(hits)
 
-    sizes = items.groupBy("item_id", "typed").agg(F.sum(F.size("telling")).alias("n_windows"), F.max(F.size("_tokens")).alias("n_tokens"))
+    sizes = items.groupBy("item_id", "typed").agg(F.max(F.size("telling")).alias("n_windows"), F.max(F.size("_tokens")).alias("n_tokens"))
     share = F.least(F.count_distinct("item_at") / F.first("n_windows"), F.lit(1.0)).alias("share")
     likely = hits.join(sizes, ["item_id", "typed"]).groupBy("doc_id", "item_id", "typed").agg(share, F.first("n_tokens").alias("n_tokens"), F.first("n_windows").alias("n_windows"))
     likely = reliable_checkpoint(likely.filter(F.col("share") >= min_share))
@@ -195,8 +220,10 @@ def matches(docs: DataFrame, items: DataFrame, min_share: float = MIN_SHARE, doc
     judged = near.select(*pair, "share").distinct().join(agreed, pair, "left")
     judged = judged.withColumn("consistent", F.coalesce("consistent", F.lit(1.0))).filter(F.col("consistent") >= MIN_CONSISTENT)
     found = judged.select("doc_id", "item_id", "share", "consistent").union(copies)
-    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent")).alias("best"))
-    return best.select("doc_id", "item_id", "best.share", "best.consistent")
+    named = members.groupBy(F.col("template").alias("_template")).agg(F.min("item_id").alias("item_id"), F.count_distinct("item_id").alias("n_items"))
+    found = found.withColumnRenamed("item_id", "_template").join(checked_broadcast(named), "_template")
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "consistent", "n_items")).alias("best"))
+    return best.select("doc_id", "item_id", "best.n_items", "best.share", "best.consistent")
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
@@ -222,5 +249,5 @@ def without_benchmark(docs: DataFrame, items: DataFrame, min_share: float = MIN_
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document that contains a benchmark item, with the item and how well it matches."""
+    """Every document that contains a benchmark item, with the smallest item of that template and how well it matches."""
     return matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
