@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldrank.functions.keys import md5_key
 from coldrank.operators.ranking import dense_index, rank_by_hash
-from coldrank.operators.scoring import ItemBlocks, round_half_up, top_k_scores
+from coldrank.operators.scoring import ItemBlocks, ItemScorer, round_half_up, top_k_scores
 
 
 def brute_force(q, items, k, exclude, mode):
@@ -73,6 +73,24 @@ def test_bounds_skip_blocks_and_lists_stay_exact(spark, mode):
     assert n >= 12 and later.count() < 60 * (n - 1) / 3
 
 
+@pytest.mark.parametrize("mode", ["dot", "item_cosine", "cosine"])
+def test_few_items_are_scored_exactly(mode):
+    """Items that single precision cannot tell apart keep their order, also among excluded and equal ones."""
+    rng = np.random.default_rng(5)
+    items, q = rng.normal(size=(3000, 16)), rng.normal(size=(40, 16))
+    items[7] = q[4] = 0.0
+    items[1000:1400] = items[999] * (1 + 1e-6 * np.arange(400)[:, None])
+    items[2000:2050] = items[1999]
+    ids = rng.permutation(3000).astype(np.int32)
+    gone = rng.integers(0, 40, 900), rng.integers(0, 3000, 900)
+    scorer = ItemScorer(items, ids, 10, mode)
+    rows, cols, scores = scorer.best(q, *gone)
+    assert scorer.rough is not None and len(rows) == 400
+    excluded = {(r, int(ids[c])) for r, c in zip(*gone, strict=True)}
+    got = {r: ids[cols[rows == r]].tolist() for r in range(40)}
+    assert got == brute_force(dict(enumerate(q)), dict(zip(ids.tolist(), items, strict=True)), 10, excluded, mode)
+
+
 def test_short_catalogue_returns_fewer(spark):
     qdf = spark.createDataFrame([(0, 1, [1.0])], "k_pct int, user_idx int, vec array<double>")
     idf = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [3.0])], "item_idx int, vec array<double>")
