@@ -325,23 +325,36 @@ def top_k_scores(
             it.select(one, "item_idx", "_vec"), keys, int(k), mode,
         )
     else:
-        partial = _scored_by_bounds(q, ItemBlocks(it, n_i, item_rows, mode), ex, keys, int(k), math.ceil(n_q / most))
+        partial = _scored_by_bounds(q, ItemBlocks(it, n_i, item_rows, mode), ex, keys, int(k), most, math.ceil(n_q / most))
     w = Window.partitionBy(*keys).orderBy(F.round("score", 6).desc(), F.col("item_idx").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select(*keys, F.col("rank").cast("int"), "item_idx", "score")
 
 
-def _scored_by_bounds(q: DataFrame, blocks: ItemBlocks, ex: DataFrame | None, keys: list[str], k: int, query_blocks: int) -> DataFrame:
+def query_groups(visits: DataFrame, most: int, query_blocks: int, item_blocks: int) -> DataFrame:
+    """(_home, _first, _parts): for each best block, the groups that its queries are dealt into.
+
+    About `most` queries of a group at most visit the same block, so that a task's memory does not grow with the queries.
+    """
+    cells = visits.groupBy("_home", "_ib").agg(F.count(F.lit(1)).alias("n")).groupBy("_home").agg(F.max("n").alias("n")).collect()
+    parts = [max(math.ceil(r.n / most), query_blocks // item_blocks, 1) for r in cells]
+    first = np.cumsum([0, *parts]).tolist()
+    rows = [(r["_home"], at, n) for r, at, n in zip(cells, first, parts, strict=False)]
+    return visits.sparkSession.createDataFrame(rows, "_home int, _first int, _parts int")
+
+
+def _scored_by_bounds(q: DataFrame, blocks: ItemBlocks, ex: DataFrame | None, keys: list[str], k: int, most: int, query_blocks: int) -> DataFrame:
     """keys + (item_idx, score) from the blocks that can hold one of a query's best k items."""
     if ex is not None:
         # a bestseller may be excluded for a large share of all queries
         ex = reliable_checkpoint(salted_join(ex, blocks.items.select(F.col("item_idx").alias("_ex"), "_ib"), ["_ex"]))
 
     def visit(queries: DataFrame) -> DataFrame:
-        # queries with the same best block visit much the same others
-        parts = max(query_blocks // len(blocks.radii), 1)
-        group = F.col("_home") * parts + F.pmod(F.xxhash64(*keys), F.lit(parts))
-        left = reliable_checkpoint(blocks.visits(queries, keys).select(*keys, "_vec", group.cast("int").alias("_qb"), "_ib"))
+        # queries with the same best block visit much the same others; that block may be the best for most queries
+        visits = reliable_checkpoint(blocks.visits(queries, keys))
+        left = visits.join(F.broadcast(query_groups(visits, most, query_blocks, len(blocks.radii))), "_home")
+        group = F.col("_first") + F.pmod(F.xxhash64(*keys), F.col("_parts"))
+        left = left.select(*keys, "_vec", group.cast("int").alias("_qb"), "_ib")
         gone = None if ex is None else ex.join(left.select(*keys, "_qb", "_ib"), [*keys, "_ib"])
         return reliable_checkpoint(_scored(left, gone, blocks.items, keys, k, blocks.mode))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldrank.functions.keys import md5_key
 from coldrank.operators.ranking import dense_index, rank_by_hash
-from coldrank.operators.scoring import ItemBlocks, ItemScorer, round_half_up, top_k_scores
+from coldrank.operators.scoring import ItemBlocks, ItemScorer, query_groups, round_half_up, top_k_scores
 
 
 def brute_force(q, items, k, exclude, mode):
@@ -91,6 +91,13 @@ def test_few_items_are_scored_exactly(mode):
     assert got == brute_force(dict(enumerate(q)), dict(zip(ids.tolist(), items, strict=True)), 10, excluded, mode)
 
 
+def test_queries_with_one_best_block_are_dealt_into_groups(spark):
+    visits = spark.range(1000).select(F.when(F.col("id") < 990, 3).otherwise(1).cast("int").alias("_home"), F.lit(3).alias("_ib"))
+    groups = {r["_home"]: (r["_first"], r["_parts"]) for r in query_groups(visits, 100, 10, 20).collect()}
+    assert groups[3][1] == 10 and groups[1][1] == 1
+    assert sorted(first for first, _ in groups.values())[0] == 0 and groups[1][0] not in range(groups[3][0], groups[3][0] + 10)
+
+
 def test_short_catalogue_returns_fewer(spark):
     qdf = spark.createDataFrame([(0, 1, [1.0])], "k_pct int, user_idx int, vec array<double>")
     idf = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [3.0])], "item_idx int, vec array<double>")
