@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldrank.operators import als as A
 from coldrank.operators import simulate as SM
 from coldrank.operators.profiles import fold_in_user, foldin_gram, item_factor_table, item_vector_table
-from coldrank.operators.twotower import draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, TowerShapes
+from coldrank.operators.twotower import draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, shard_records, TowerShapes
 from coldrank.plans import factor as FP
 from coldrank.plans.content import build_state
 from coldrank.plans.preprocess import prepare
@@ -138,6 +138,40 @@ def test_twotower_training_lowers_loss(spark, sf01, prepared):
     assert reprs.filter(F.size("repr") != 16).count() == 0
 
 
+def test_twotower_trains_alike_without_a_broadcast(spark):
+    """A catalogue too large to broadcast reaches the shards by index, and its vectors never pass the driver."""
+    rng = np.random.default_rng(1)
+    train = spark.createDataFrame([(int(u), int(i), 5.0) for u, i in zip(rng.integers(0, 40, 900), rng.integers(0, 30, 900), strict=True)],
+                                  "user_idx int, item_idx int, rating double")
+    user_pref, user_mean, factors, vectors = (
+        spark.createDataFrame([(i, rng.normal(size=d).tolist()) for i in range(n)], f"{key} int, {col} array<double>")
+        for n, d, key, col in ((39, 4, "user_idx", "features"), (40, 4, "user_idx", "mean_factor"), (30, 4, "item_idx", "features"), (30, 6, "item_idx", "embedding")))
+    sizes = {"epochs": 3, "batch": 32, "hidden": 16, "out": 8}
+    sent = fit_two_tower(train, user_pref, user_mean, factors, vectors, **sizes)
+    spark.conf.set("coldrank.broadcastMaxBytes", "1000")
+    try:
+        indexed = fit_two_tower(train, user_pref, user_mean, factors, vectors, **sizes)
+    finally:
+        spark.conf.unset("coldrank.broadcastMaxBytes")
+    # shards are averaged in other groups, so the weights are close and not equal
+    assert np.allclose(sent.losses, indexed.losses, rtol=0.1) and indexed.losses[-1] < indexed.losses[0]
+
+
+def test_twotower_shards_receive_what_their_examples_name(spark):
+    train = spark.range(400).selectExpr("cast(id % 20 as int) user_idx", "cast(id % 37 as int) item_idx", "5D rating",
+                                        "cast(id % 3 as int) _shard", "id _order")
+    drawn = draw_examples(train, 50, 0, keep=train.columns)
+    users = train.selectExpr("_shard", "user_idx idx", "array(1F) vec").distinct()
+    items = spark.range(50).selectExpr("cast(id as int) idx", "array(cast(id as float)) vec")
+    got = shard_records(drawn, users, items, 3).withColumn("_part", F.spark_partition_id()).collect()
+    assert all(r["_part"] == r["_shard"] for r in got)
+    examples = {s: [r for r in got if r["_shard"] == s and r["kind"] == 2] for s in range(3)}
+    assert sum(map(len, examples.values())) == 400
+    for s, rows in examples.items():
+        sent = sorted(r["idx"] for r in got if r["_shard"] == s and r["kind"] == 1)
+        assert sent == sorted({r["item_idx"] for r in rows} | {r["neg_idx"] for r in rows})
+
+
 def test_ratio_sweep_sizes_and_laws(spark, sf001):
     from coldrank.operators.split import active_user_split
     from coldrank.operators.sweep import item_mean_sweep
