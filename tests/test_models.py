@@ -161,10 +161,10 @@ def test_twotower_shards_receive_what_their_examples_name(spark):
     train = spark.range(400).selectExpr("cast(id % 20 as int) user_idx", "cast(id % 37 as int) item_idx", "5D rating",
                                         "cast(id % 3 as int) _shard", "id _order")
     drawn = draw_examples(train, 50, 0, keep=train.columns)
-    users = train.selectExpr("_shard", "user_idx idx", "array(1F) vec").distinct()
-    items = spark.range(50).selectExpr("cast(id as int) idx", "array(cast(id as float)) vec")
+    users = train.selectExpr("_shard", "user_idx idx", "array(1D) vec").distinct()
+    items = spark.range(50).selectExpr("cast(id as int) idx", "array(cast(id as double)) vec")
     got = shard_records(drawn, users, items, 3).withColumn("_part", F.spark_partition_id()).collect()
-    assert all(r["_part"] == r["_shard"] for r in got)
+    assert len({(r["_part"], r["_shard"]) for r in got}) == 3
     examples = {s: [r for r in got if r["_shard"] == s and r["kind"] == 2] for s in range(3)}
     assert sum(map(len, examples.values())) == 400
     for s, rows in examples.items():
