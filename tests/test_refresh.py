@@ -71,3 +71,26 @@ def test_tuning_chooses_on_validation_rows_only(spark, sf001, scratch_dir):
     assert tuning.ALSModel.load(model_dir).rank == best.factors
     empty = tuning.tune_factor_model(train.limit(0), test, ranks=(30,), regs=(0.09,)).collect()
     assert [tuple(r) for r in empty] == [(30, 0.09, 0, None, False, None)]
+
+
+def test_also_reviewed_makes_no_rows_of_pairs(spark):
+    """One person who read every book would make the square of the books as pairs; lists stay right without them."""
+    # made-up readers: person 0 read all 3000 books, persons 1 to 60 a few
+    rows = [(0, i) for i in range(3000)] + [(u, (u * 7 + j * j) % 90) for u in range(1, 61) for j in range(6)]
+    train = spark.createDataFrame(sorted(set(rows)), "user_idx int, item_idx int")
+    pop = train.groupBy("item_idx").count().withColumnRenamed("count", "pop")
+    first = spark.createDataFrame([(7, 3, 20), (7, 50, 50), (8, 2999, 5)], "user_idx int, seed int, first int")
+    found = own.best_alike(first, train, pop, 5)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {}
+    for r in found.orderBy("rank").collect():
+        got.setdefault((r.user_idx, r.k_pct), []).append((r.item_idx, r.score))
+
+    readers = {}
+    for u, i in set(rows):
+        readers.setdefault(i, set()).add(u)
+    for user, level, seeds in ((7, 20, [3]), (7, 30, [3]), (7, 90, [3, 50]), (8, 5, [2999])):
+        score = {i: round(sum(len(readers[i] & readers[s]) / (len(readers[i]) * len(readers[s])) ** 0.5 for s in seeds), 6) for i in readers if i not in seeds}
+        best = sorted(score, key=lambda i: (-score[i], -len(readers[i]), i))[:5]
+        assert [i for i, _ in got[user, level]] == best and all(abs(s - score[i]) < 2e-6 for i, s in got[user, level])
+    assert (7, 10) not in got
