@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldrank.operators import als as A
 from coldrank.operators import simulate as SM
 from coldrank.operators.profiles import fold_in_user, foldin_gram, item_factor_table, item_vector_table
-from coldrank.operators.twotower import draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, shard_records, TowerShapes
+from coldrank.operators.twotower import draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, negative_inputs, shard_records, TowerShapes
 from coldrank.plans import factor as FP
 from coldrank.plans.content import build_state
 from coldrank.plans.preprocess import prepare
@@ -172,6 +172,18 @@ def test_twotower_shards_receive_what_their_examples_name(spark):
         assert sent == sorted({r["item_idx"] for r in rows} | {r["neg_idx"] for r in rows})
 
 
+def test_twotower_joins_broadcast_no_vectors(spark):
+    train = spark.range(800).selectExpr("cast(id % 20 as int) user_idx", "cast(id % 37 as int) item_idx", "5D rating",
+                                        "cast(id % 8 as int) _shard", "id _order")
+    factors = spark.range(50).selectExpr("cast(id as int) item_idx", "array(1D) features")
+    vectors = spark.range(50).selectExpr("cast(id as int) item_idx", "array(1D) embedding")
+    items = negative_inputs(factors, vectors)
+    assert "Broadcast" not in items._jdf.queryExecution().executedPlan().toString()
+    users = train.selectExpr("_shard", "user_idx idx", "array(1D) vec").distinct()
+    records = shard_records(draw_examples(train, 50, 0, keep=train.columns), users, items.selectExpr("neg_idx idx", "n_cont vec"), 8)
+    assert "Broadcast" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ratio_sweep_sizes_and_laws(spark, sf001):
     from coldrank.operators.split import active_user_split
     from coldrank.operators.sweep import item_mean_sweep
