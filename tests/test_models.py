@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldrank.operators import als as A
 from coldrank.operators import simulate as SM
 from coldrank.operators.profiles import fold_in_user, foldin_gram, item_factor_table, item_vector_table
-from coldrank.operators.twotower import draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, negative_inputs, shard_records, TowerShapes
+from coldrank.operators.twotower import deal, draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, negative_inputs, shard_records, TowerShapes
 from coldrank.plans import factor as FP
 from coldrank.plans.content import build_state
 from coldrank.plans.preprocess import prepare
@@ -172,6 +172,12 @@ def test_twotower_shards_receive_what_their_examples_name(spark):
         assert sent == sorted({r["item_idx"] for r in rows} | {r["neg_idx"] for r in rows})
 
 
+def test_twotower_full_shards_train_side_by_side(spark):
+    rows = spark.range(320).select((F.col("id") % 16).cast("int").alias("_shard"))
+    parts = deal(rows, 16).select("_shard", F.spark_partition_id().alias("part")).distinct().collect()
+    assert len(parts) == len({r.part for r in parts}) == 16
+
+
 def test_twotower_joins_broadcast_no_vectors(spark):
     train = spark.range(800).selectExpr("cast(id % 20 as int) user_idx", "cast(id % 37 as int) item_idx", "5D rating",
                                         "cast(id % 8 as int) _shard", "id _order")

@@ -13,6 +13,7 @@ from coldrank.operators.evaluation import ranking_metrics
 from coldrank.operators.profiles import fold_in_user, foldin_gram, weighted_seed_profile
 from coldrank.operators.simulate import simulate
 from coldrank.operators.twotower import bpr_loss
+from coldrank.session import HOT_GROUP_ROWS_KEY
 
 
 def _lists(spark, recs, relevant, k):
@@ -74,6 +75,29 @@ def test_fold_in_null_rating_and_repeats(spark):
     assert math.isclose(g.gram[0], 2.01) and math.isclose(g.rhs[0], 2.0)
 
 
+def test_fold_in_sums_over_batches_and_tasks(spark):
+    # user 1 has a third of the rows: it ends up in several batches, and with a low limit in several tasks
+    rng = np.random.default_rng(4)
+    y = rng.normal(size=(7, 3))
+    rows = [(0, 1 if i % 3 == 0 else i, int(rng.integers(7)), float(rng.integers(1, 6))) for i in range(120)]
+    seeds = spark.createDataFrame(rows, "k_pct int, user_idx int, item_idx int, rating double")
+    factors = _factors(spark, [(i, v.tolist()) for i, v in enumerate(y)])
+    expected = {}
+    for _, user, item, rating in rows:
+        expected[user] = expected.get(user, 0.01 * np.eye(3)) + (1 + 40 * rating) * np.outer(y[item], y[item])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        for limit in ("1000", "10"):
+            spark.conf.set(HOT_GROUP_ROWS_KEY, limit)
+            got = {r.user_idx: r.gram for r in foldin_gram(seeds, factors).collect()}
+            assert got.keys() == expected.keys()
+            assert all(np.allclose(got[u], expected[u].ravel()) for u in expected)
+    finally:
+        spark.conf.unset(HOT_GROUP_ROWS_KEY)
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_weighted_profile(spark):
     seeds = spark.createDataFrame([(5, 1, 0, 5.0), (5, 1, 1, 2.0)], "k_pct int, user_idx int, item_idx int, rating double")
     vec = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "item_idx int, embedding array<double>")
