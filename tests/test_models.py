@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +208,16 @@ def test_ratio_sweep_sizes_and_laws(spark, sf001):
         assert f.mae <= f.rmse
         assert 0.0 <= f.recall <= 1.0 and 0.0 <= f.ndcg <= 1.0
     assert fitted[50].n_test > fitted[20].n_test
+
+
+def test_ratio_sweep_fits_ratios_side_by_side(spark, monkeypatch):
+    fit, both = FP.als_fit, threading.Barrier(2, timeout=60)
+
+    def fit_together(train):
+        both.wait()
+        return fit(train)
+
+    monkeypatch.setattr(FP, "als_fit", fit_together)
+    reviews = spark.range(320).selectExpr("concat('u', id % 16) user_id", "concat('b', id div 16) parent_asin", "cast(1 + id % 5 as double) rating")
+    rows = FP.ratio_sweep(spark, reviews, pcts=(20, 50)).collect()
+    assert [(r.pct, r.n_train) for r in rows] == [(20, 256), (50, 160)]
