@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from coldrank.operators import als as A
 from coldrank.operators import simulate as SM
 from coldrank.operators.profiles import fold_in_user, foldin_gram, item_factor_table, item_vector_table
 from coldrank.operators.twotower import deal, draw_examples, fit_two_tower, item_repr, loss_and_grads, init_weights, negative_inputs, shard_records, TowerShapes
+from coldrank.plans import catalog
 from coldrank.plans import factor as FP
 from coldrank.plans.content import build_state
 from coldrank.plans.preprocess import prepare
@@ -221,3 +223,16 @@ def test_ratio_sweep_fits_ratios_side_by_side(spark, monkeypatch):
     reviews = spark.range(320).selectExpr("concat('u', id % 16) user_id", "concat('b', id div 16) parent_asin", "cast(1 + id % 5 as double) rating")
     rows = FP.ratio_sweep(spark, reviews, pcts=(20, 50)).collect()
     assert [(r.pct, r.n_train) for r in rows] == [(20, 256), (50, 160)]
+
+
+def test_twotower_reads_stored_factors_and_vectors(spark, monkeypatch):
+    def aligned(name):
+        return lambda *_: spark.range(3).selectExpr("cast(id as int) item_idx", f"array(1D) {name}").join(spark.range(3), F.col("id") == F.col("item_idx"))
+
+    monkeypatch.setattr(catalog, "_prepared", lambda *_: SimpleNamespace(train=None))
+    monkeypatch.setattr(catalog, "_factors", aligned("features"))
+    monkeypatch.setattr(catalog, "_vectors", aligned("embedding"))
+    monkeypatch.setattr(catalog.tt, "fit", lambda *_, **__: None)
+    _, factors, vectors, _ = catalog._twotower(spark, "unused")
+    for table in (factors, vectors):
+        assert table.count() == 3 and "Join" not in table._jdf.queryExecution().executedPlan().toString()
